@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,16 +47,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session has no shared storage to lose.
+        base = set_checkpoint_dir_if_unset(spark, tempfile.mkdtemp(prefix="ebbtide-"))
     path = os.path.join(str(base).removeprefix("file:"), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
 
 
 def set_checkpoint_dir_if_unset(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` where none is set."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         base = fallback
         spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(base)
     return base
