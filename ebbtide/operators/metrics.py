@@ -166,8 +166,13 @@ def promotion_gate(holdout: DataFrame, registry: DataFrame, challenger: str,
     chal_rows = hold.filter(F.col("model_version") == challenger)
     champ_rows = hold.join(F.broadcast(champ), F.col("model_version") == F.col("champion_version")).drop(
         "champion_version")
-    common = chal_rows.select("event_id").join(champ_rows.select("event_id"), "event_id", "left_semi")
-    versus = chal_rows.join(common, "event_id", "left_semi").withColumn("_role", F.lit("new")).unionByName(
+    # Without a champion the challenger is measured on all of its holdout rows.
+    champ_ids = champ_rows.select("event_id").distinct().withColumn("_in", F.lit(True))
+    has_champ = champ.select(F.col("champion_version").isNotNull().alias("_has"), F.lit(1).alias("_k"))
+    chal_kept = (chal_rows.join(champ_ids, "event_id", "left").withColumn("_k", F.lit(1))
+                 .join(F.broadcast(has_champ), "_k").filter(F.col("_in").isNotNull() | ~F.col("_has"))
+                 .drop("_in", "_k", "_has"))
+    versus = chal_kept.withColumn("_role", F.lit("new")).unionByName(
         champ_rows.join(chal_rows.select("event_id"), "event_id", "left_semi").withColumn("_role", F.lit("prod")))
     aucs = roc_auc(versus, ["_role"]).groupBy().agg(
         F.max(F.when(F.col("_role") == "new", F.col("auc"))).alias("new_auc"),
