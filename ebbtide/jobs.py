@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide import preset
-from ebbtide.operators import drift, metrics, monitor
+from ebbtide.operators import drift, metrics, monitor, sampling, trees
 from ebbtide.plans import features as fp
 from ebbtide.session import ensure_utc, work_dir
 from ebbtide.sources.tables import read_table
@@ -199,3 +199,116 @@ def risk_tier(spark, data_dir):
 
 def risk_tier_counts(spark, data_dir):
     return monitor.risk_tier_counts(_t(spark, data_dir, "prediction_log"))
+
+
+# ---------------------------------------------------------------- model input and sampling
+
+def model_feature_names(registry: DataFrame) -> list[str]:
+    """Feature order of the registered models (one tiny registry row)."""
+    row = registry.orderBy("model_version").select("feature_names").first()
+    return list(row["feature_names"]) if row else list(preset.FEATURES)
+
+
+def production_version(registry: DataFrame) -> str | None:
+    row = registry.filter(F.col("stage") == "Production").orderBy(F.col("registered_at").desc()).first()
+    return row["model_version"] if row else None
+
+
+def _matrix(spark, data_dir, features=None):
+    names = model_feature_names(_t(spark, data_dir, "model_registry"))
+    feats = features if features is not None else feature_table(spark, data_dir)
+    return sampling.feature_matrix(feats, names)
+
+
+def feature_matrix(spark, data_dir):
+    return _matrix(spark, data_dir)
+
+
+def sample_rows(spark, data_dir, n=preset.SAMPLE_ROWS):
+    return sampling.sample_rows(_matrix(spark, data_dir), n)
+
+
+def _split(spark, data_dir):
+    return sampling.stratified_split(_matrix(spark, data_dir))
+
+
+def stratified_split(spark, data_dir):
+    return _split(spark, data_dir).select("event_id", "label", "split")
+
+
+def split_profile(spark, data_dir):
+    return sampling.split_profile(_split(spark, data_dir))
+
+
+def stratified_folds(spark, data_dir):
+    train = _split(spark, data_dir).filter(F.col("split") == "train")
+    return sampling.stratified_folds(train).select("event_id", "label", "fold")
+
+
+def standardize(spark, data_dir):
+    split = _split(spark, data_dir)
+    width = len(model_feature_names(_t(spark, data_dir, "model_registry")))
+    means, stds = sampling.column_moments(split.filter(F.col("split") == "train"), width)
+    return sampling.apply_scaling(split, means, stds).select("event_id", "split", "scaled")
+
+
+# ---------------------------------------------------------------- tree models
+
+def _ensembles(spark, data_dir, versions=None):
+    return trees.load_ensembles(_t(spark, data_dir, "model_trees"), _t(spark, data_dir, "model_registry"), versions)
+
+
+def score_snapshots(spark, data_dir):
+    return trees.score_versions(_matrix(spark, data_dir), _ensembles(spark, data_dir))
+
+
+def _production(spark, data_dir):
+    registry = _t(spark, data_dir, "model_registry")
+    version = production_version(registry)
+    return _ensembles(spark, data_dir, [version])[version]
+
+
+def tree_attributions(spark, data_dir):
+    return trees.explain(_matrix(spark, data_dir), _production(spark, data_dir))
+
+
+def top_risk_factors(spark, data_dir):
+    ens = _production(spark, data_dir)
+    m = _matrix(spark, data_dir)
+    explained = trees.explain(m, ens, keep=["event_id", "features"])
+    return explained.select("event_id", trees.top_factors("contributions", "features", ens.feature_names,
+                                                          preset.TOP_FACTORS).alias("top_risk_factors"))
+
+
+def global_importance(spark, data_dir):
+    ens = _production(spark, data_dir)
+    return trees.global_importance(trees.explain(_matrix(spark, data_dir), ens), ens.feature_names)
+
+
+def top_features(spark, data_dir, k=10):
+    return trees.ranked_importance(global_importance(spark, data_dir), k)
+
+
+def export_importance(importance: DataFrame, path: str) -> DataFrame:
+    """Write one CSV file (header feature,mean_abs_shap) in rank order."""
+    ranked = trees.ranked_importance(importance)
+    ranked.orderBy("rank").select("feature", "mean_abs_shap").coalesce(1).write.mode("overwrite") \
+        .option("header", True).csv(path)
+    return ranked
+
+
+def importance_export(spark, data_dir):
+    return export_importance(global_importance(spark, data_dir), work_dir(spark, "feature_importance"))
+
+
+def explanation_report(spark, data_dir, n=preset.SAMPLE_ROWS, k=10):
+    """Explain a seeded sample of the validation split with the production
+    model, store the full importance CSV and report the top k features."""
+    ens = _production(spark, data_dir)
+    validation = _split(spark, data_dir).filter(F.col("split") == "validation")
+    sample = sampling.sample_rows(validation, n)
+    importance = trees.global_importance(trees.explain(sample, ens), ens.feature_names)
+    ranked = export_importance(importance, work_dir(spark, "feature_importance"))
+    top = ranked.filter(F.col("rank") <= k)
+    log.warning("top features: %s", ", ".join(r["feature"] for r in top.orderBy("rank").collect()))
+    return top
