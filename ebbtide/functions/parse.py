@@ -88,7 +88,7 @@ def is_single_json_value(text: Column, variant: Column) -> Column:
 
 def field_kind(variant: Column, field: str) -> Column:
     """Kind of one top-level field of a parsed object (NULL when absent)."""
-    return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}"))
+    return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
 
 
 def field_text(variant: Column, field: str) -> Column:

@@ -12,11 +12,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ebbtide import preset
 from ebbtide.operators import drift, metrics, monitor, sampling, trees
 from ebbtide.plans import features as fp
+from ebbtide.sources import broker
+from ebbtide.streaming import ingest as stream_ingest_mod
 from ebbtide.session import ensure_utc, work_dir
 from ebbtide.sources.tables import read_table
 
@@ -312,3 +315,69 @@ def explanation_report(spark, data_dir, n=preset.SAMPLE_ROWS, k=10):
     top = ranked.filter(F.col("rank") <= k)
     log.warning("top features: %s", ", ".join(r["feature"] for r in top.orderBy("rank").collect()))
     return top
+
+
+# ---------------------------------------------------------------- ingestion
+
+def decode_events(spark, data_dir):
+    return broker.decode_events(_t(spark, data_dir, "event_messages")).select(
+        "log_partition", "log_offset", "event_id", "customer_id", "event_type", "event_time", "reject_reason")
+
+
+def conflicting_event_ids(spark, data_dir):
+    return broker.conflicting_event_ids(_t(spark, data_dir, "raw_events"),
+                                        broker.decode_events(_t(spark, data_dir, "event_messages")))
+
+
+def _raw_rows(df: DataFrame) -> DataFrame:
+    return df.select(*broker.RAW_COLUMNS)
+
+
+def append_messages(spark, data_dir, table_path: str, quarantine_path: str) -> DataFrame:
+    """Append the whole message log as one batch to the raw table made of the
+    stored ``raw_events`` plus the appended rows at ``table_path``."""
+    stored = _t(spark, data_dir, "raw_events")
+    decoded = broker.decode_events(_t(spark, data_dir, "event_messages"))
+    ids = stored.select("event_id")
+    try:
+        ids = ids.unionByName(spark.read.parquet(table_path).select("event_id"))
+    except AnalysisException:
+        pass
+    broker.append_batch(decoded, ids, table_path, quarantine_path)
+    return spark.read.parquet(table_path)
+
+
+def ingest_batch_append(spark, data_dir):
+    """Append the message log to the raw table twice (a replay); the second
+    run adds nothing. Returns the whole raw table after the append."""
+    table, quarantine = work_dir(spark, "raw_events_appended"), work_dir(spark, "quarantine")
+    append_messages(spark, data_dir, table, quarantine)
+    added = append_messages(spark, data_dir, table, quarantine)
+    return _raw_rows(_t(spark, data_dir, "raw_events")).unionByName(_raw_rows(added))
+
+
+def stream_ingest(spark, data_dir):
+    """Ingest the message log as a stream into the raw table, stop, restart
+    from the checkpoint, and return the rows the job added."""
+    import os
+
+    schema = _t(spark, data_dir, "event_messages").schema
+    table, checkpoint, quarantine = (work_dir(spark, "raw_events_stream"), work_dir(spark, "ingest_checkpoint"),
+                                     work_dir(spark, "quarantine"))
+    stored_ids = _t(spark, data_dir, "raw_events").select("event_id")
+    for _ in range(2):
+        stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "event_messages.parquet")
+        q = stream_ingest_mod.start_ingest(stream, table, checkpoint, quarantine, stored_ids)
+        q.awaitTermination()
+    if not os.path.exists(table.removeprefix("file:")):
+        return spark.createDataFrame([], _raw_rows(_t(spark, data_dir, "raw_events")).schema)
+    return _raw_rows(spark.read.parquet(table))
+
+
+def stream_dedup(spark, data_dir):
+    """First delivery and delivery count per event id over the log as a stream."""
+    schema = _t(spark, data_dir, "event_messages").schema
+    sink, checkpoint = work_dir(spark, "dedup_sink"), work_dir(spark, "dedup_checkpoint")
+    stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "event_messages.parquet")
+    stream_ingest_mod.start_dedup(stream, sink, checkpoint).awaitTermination()
+    return stream_ingest_mod.dedup_result(spark, sink)
