@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ebbtide import preset
 from ebbtide.operators import drift, metrics, monitor, sampling, trees
 from ebbtide.plans import features as fp
+from ebbtide.plans import refresh
 from ebbtide.sources import broker
 from ebbtide.streaming import ingest as stream_ingest_mod
 from ebbtide.session import ensure_utc, work_dir
@@ -381,3 +382,15 @@ def stream_dedup(spark, data_dir):
     stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "event_messages.parquet")
     stream_ingest_mod.start_dedup(stream, sink, checkpoint).awaitTermination()
     return stream_ingest_mod.dedup_result(spark, sink)
+
+
+def feature_refresh_incremental(spark, data_dir):
+    """Build and store the feature table, append the message log to the raw
+    table, then refresh only the customers with new events."""
+    table = work_dir(spark, "feature_table")
+    fp.write_feature_table(feature_table(spark, data_dir), table)
+    appended, quarantine = work_dir(spark, "raw_events_appended"), work_dir(spark, "quarantine")
+    added = append_messages(spark, data_dir, appended, quarantine)
+    stored_raw = _t(spark, data_dir, "raw_events").select(*fp.ENVELOPE, "payload")
+    raw_all = stored_raw.unionByName(added.select(*fp.ENVELOPE, "payload"))
+    return refresh.refresh_feature_table(raw_all, added, table, work_dir(spark, "feature_staging"))

@@ -114,14 +114,29 @@ def churn_rate_by_segment(features: DataFrame) -> DataFrame:
     )
 
 
-def write_feature_table(features: DataFrame, path: str) -> DataFrame:
+# The stored feature table is partitioned by a hash bucket of the customer, so
+# an incremental refresh rewrites only the buckets of customers with new events.
+CUSTOMER_BUCKETS = 64
+BUCKET = "customer_bucket"
+
+
+def customer_bucket(buckets: int = CUSTOMER_BUCKETS):
+    return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(buckets)).cast("int")
+
+
+def write_feature_table(features: DataFrame, path: str, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
     """Replace the stored feature table at ``path`` and report its profile.
 
     The profile is computed from the written files in one aggregate, so the
     plan runs once.
     """
-    features.write.mode("overwrite").parquet(path)
-    stored = features.sparkSession.read.parquet(path)
+    features.withColumn(BUCKET, customer_bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    stored = read_feature_table(features.sparkSession, path)
     prof = dataset_profile(stored).first()
     log.warning("feature table written: rows=%s churn_rate=%s", prof["rows"], prof["churn_rate"])
     return stored
+
+
+def read_feature_table(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
+

@@ -17,3 +17,18 @@ def test_flatten_matches_sql(spark, sf_dir, duck):
 def test_feature_table_matches_sql(spark, sf_dir, duck):
     got = build_features(read_table(spark, sf_dir, "raw_events"))
     assert_same_rows(got, duck.execute(FEATURE_TABLE_SQL).df(), key=["event_id"])
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, sf_dir, scratch):
+    import os
+
+    from ebbtide import jobs
+    from ebbtide.plans import features as fp
+
+    merged = jobs.feature_refresh_incremental(spark, sf_dir)
+    added = jobs.append_messages(spark, sf_dir, os.path.join(scratch, "raw"), os.path.join(scratch, "q"))
+    raw_all = read_table(spark, sf_dir, "raw_events").select(*fp.ENVELOPE, "payload").unionByName(
+        added.select(*fp.ENVELOPE, "payload"))
+    full = build_features(raw_all)
+    assert merged.count() == full.count() == merged.select("event_id").distinct().count()
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
