@@ -16,9 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ebbtide import preset
-from ebbtide.operators import drift, metrics, monitor, sampling, trees
+from ebbtide.operators import drift, metrics, model_store, monitor, sampling, trees
 from ebbtide.plans import features as fp
-from ebbtide.plans import refresh
+from ebbtide.plans import refresh, scoring
 from ebbtide.sources import broker
 from ebbtide.streaming import ingest as stream_ingest_mod
 from ebbtide.session import ensure_utc, work_dir
@@ -394,3 +394,109 @@ def feature_refresh_incremental(spark, data_dir):
     stored_raw = _t(spark, data_dir, "raw_events").select(*fp.ENVELOPE, "payload")
     raw_all = stored_raw.unionByName(added.select(*fp.ENVELOPE, "payload"))
     return refresh.refresh_feature_table(raw_all, added, table, work_dir(spark, "feature_staging"))
+
+
+# ---------------------------------------------------------------- scoring requests
+
+def validate_requests(spark, data_dir):
+    return scoring.validate_requests(_t(spark, data_dir, "scoring_requests"))
+
+
+def request_defaults(spark, data_dir):
+    return scoring.request_defaults(_t(spark, data_dir, "scoring_requests"))
+
+
+def serving_features(spark, data_dir):
+    names = model_feature_names(_t(spark, data_dir, "model_registry"))
+    return scoring.serving_features(_t(spark, data_dir, "scoring_requests"), names)
+
+
+def local_model_path(spark) -> str:
+    """Where the fallback copy of the production model is kept."""
+    base = work_dir(spark, "x").rsplit("/", 1)[0]
+    return f"{base}/models/local"
+
+
+def production_model(spark, data_dir):
+    """Load the production model once; fall back to the local copy ('local')."""
+    return model_store.load_with_fallback(spark, lambda: _production(spark, data_dir), local_model_path(spark))
+
+
+def _decision_threshold(spark, data_dir, version):
+    row = _t(spark, data_dir, "model_registry").filter(F.col("model_version") == version).first()
+    return float(row["decision_threshold"]) if row else preset.DECISION_THRESHOLD
+
+
+def batch_score(spark, data_dir):
+    ens, label = production_model(spark, data_dir)
+    thr = _decision_threshold(spark, data_dir, ens.version)
+    return scoring.batch_score(_t(spark, data_dir, "scoring_requests"), ens, label, thr)
+
+
+def publish_predictions(spark, data_dir, topic_path=None):
+    """Publish scored requests as (key, value) JSON messages to a folder (or a
+    Kafka topic with ``publish_to_kafka``)."""
+    messages = scoring.prediction_messages(batch_score(spark, data_dir))
+    path = topic_path or work_dir(spark, "predictions_topic")
+    messages.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
+def model_roundtrip(spark, data_dir):
+    """Save the production model with its feature names and version label,
+    load it back (primary, then the fallback copy), and compare the scores of
+    every feature row."""
+    registry = _t(spark, data_dir, "model_registry")
+    version = production_version(registry)
+    path = work_dir(spark, "model_copy")
+    model_store.save_model(_t(spark, data_dir, "model_trees").filter(F.col("model_version") == version),
+                           registry.filter(F.col("model_version") == version), path, version)
+    original = _production(spark, data_dir)
+    reloaded, label = model_store.load_with_fallback(spark, lambda: model_store.load_model(spark, path), path)
+    fallback, fb_label = model_store.load_with_fallback(
+        spark, lambda: (_ for _ in ()).throw(RuntimeError("registry unavailable")), path)
+    m = _matrix(spark, data_dir)
+    both = trees.score_versions(m, {"original": original, "reloaded": reloaded, "fallback": fallback})
+    diffs = both.groupBy("event_id").agg((F.max("margin") - F.min("margin")).alias("d"))
+    stats = diffs.agg(F.count(F.lit(1)).alias("rows_scored"), F.max("d").alias("max_margin_diff"))
+    return stats.select(
+        F.lit(version).alias("model_version"), F.lit(label).alias("loaded_label"),
+        F.lit(fb_label).alias("fallback_label"), F.lit(len(reloaded.roots)).alias("trees"),
+        F.lit(len(reloaded.feature_names)).alias("features"), "rows_scored",
+        F.coalesce(F.col("max_margin_diff"), F.lit(0.0)).alias("max_margin_diff"))
+
+
+def stream_score(spark, data_dir):
+    """Score the request table read as a stream, keep running counters, and
+    return every prediction written."""
+    from ebbtide.streaming import scoring as stream_scoring
+
+    ens, label = production_model(spark, data_dir)
+    thr = _decision_threshold(spark, data_dir, ens.version)
+    schema = _t(spark, data_dir, "scoring_requests").schema
+    sink, ckpt = work_dir(spark, "prediction_stream"), work_dir(spark, "prediction_checkpoint")
+    mon, mon_ckpt = work_dir(spark, "prediction_monitor"), work_dir(spark, "prediction_monitor_checkpoint")
+    stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "scoring_requests.parquet")
+    predictions = scoring.batch_score(stream, ens, label, thr)
+    q1 = stream_scoring.start_prediction_sink(predictions, sink, ckpt)
+    q2 = stream_scoring.start_monitor(stream_scoring.served_view(
+        scoring.batch_score(stream_ingest_mod.file_stream(spark, data_dir, schema, "scoring_requests.parquet"),
+                            ens, label, thr)), mon, mon_ckpt)
+    q1.awaitTermination()
+    q2.awaitTermination()
+    return spark.read.parquet(sink).select(*scoring.PREDICTION_COLUMNS)
+
+
+def stream_monitor(spark, data_dir):
+    """Running serving counters and histogram over the prediction log as a stream."""
+    from ebbtide.streaming import scoring as stream_scoring
+
+    schema = _t(spark, data_dir, "prediction_log").schema
+    sink, ckpt = work_dir(spark, "serving_monitor"), work_dir(spark, "serving_monitor_checkpoint")
+    stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "prediction_log.parquet")
+    stream_scoring.start_monitor(stream, sink, ckpt).awaitTermination()
+    return spark.read.parquet(sink)
