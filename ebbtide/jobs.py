@@ -10,6 +10,7 @@ under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from ebbtide import preset
 from ebbtide.operators import drift, metrics, model_store, monitor, sampling, trees
 from ebbtide.plans import features as fp
-from ebbtide.plans import refresh, scoring
+from ebbtide.operators import smote as smote_op
+from ebbtide.plans import refresh, scoring, training
 from ebbtide.sources import broker
 from ebbtide.streaming import ingest as stream_ingest_mod
 from ebbtide.session import ensure_utc, work_dir
@@ -500,3 +502,169 @@ def stream_monitor(spark, data_dir):
     stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "prediction_log.parquet")
     stream_scoring.start_monitor(stream, sink, ckpt).awaitTermination()
     return spark.read.parquet(sink)
+
+
+# ---------------------------------------------------------------- training
+
+# Boosting rounds allowed per fit in the registered queries, so a 50-trial
+# search finishes in minutes on one machine; ``None`` removes the cap.
+ROUND_BUDGET = 20
+
+
+# Persisted training inputs and search results, reused by later jobs of the
+# same application on the same data folder.
+_PERSISTED: dict = {}
+
+
+def _training_inputs(spark, data_dir, features=None):
+    """Persisted split rows and oversampled training rows, plus feature names."""
+    key = ("inputs", data_dir, id(spark))
+    if features is None and key in _PERSISTED:
+        return _PERSISTED[key]
+    names = model_feature_names(_t(spark, data_dir, "model_registry"))
+    feats = features if features is not None else feature_table(spark, data_dir)
+    split = training.persist_to(sampling.stratified_split(sampling.feature_matrix(feats, names)),
+                                work_dir(spark, "split"))
+    train = split.filter(F.col("split") == "train")
+    validation = split.filter(F.col("split") == "validation")
+    oversampled = training.persist_to(smote_op.smote(train), work_dir(spark, "smote"))
+    out = (names, split, train, validation, oversampled)
+    if features is None:
+        _PERSISTED[key] = out
+    return out
+
+
+def smote(spark, data_dir):
+    split = _split(spark, data_dir)
+    return smote_op.smote(split.filter(F.col("split") == "train"))
+
+
+def smote_lsh(spark, data_dir):
+    """SMOTE with approximate neighbours (bounded candidates per row)."""
+    split = _split(spark, data_dir)
+    return smote_op.smote(split.filter(F.col("split") == "train"), exact=False)
+
+
+def logistic_baseline(spark, data_dir):
+    names, split, train, validation, over = _training_inputs(spark, data_dir)
+    means, stds = sampling.column_moments(train, len(names))
+    auc = training.logistic_baseline(over, validation, means, stds)
+    return spark.createDataFrame([("logistic_regression", auc)], "model string, val_auc double")
+
+
+def forest_baseline(spark, data_dir):
+    names, split, train, validation, over = _training_inputs(spark, data_dir)
+    auc = training.forest_baseline(over, validation)
+    return spark.createDataFrame([("random_forest", auc)], "model string, val_auc double")
+
+
+def _search(spark, data_dir, inputs=None, trials=preset.SEARCH_TRIALS):
+    key = ("search", data_dir, id(spark), trials)
+    if inputs is None and key in _PERSISTED:
+        return _PERSISTED[key]
+    names, split, train, validation, over = inputs or _training_inputs(spark, data_dir)
+    table = training.param_search(over.withColumnRenamed("row_id", "event_id"), validation, names,
+                                  work_dir(spark, "search"), trials=trials, round_budget=ROUND_BUDGET)
+    out = training.persist_to(table, work_dir(spark, "trials"))
+    if inputs is None:
+        _PERSISTED[key] = out
+    return out
+
+
+def param_search(spark, data_dir):
+    return _search(spark, data_dir)
+
+
+def best_trial(spark, data_dir):
+    return _search(spark, data_dir).filter(F.col("is_best"))
+
+
+def boosted_trees(spark, data_dir, params=None):
+    """Fit with the given parameters (default: the preset's search midpoint)."""
+    names, split, train, validation, over = _training_inputs(spark, data_dir)
+    params = params or DEFAULT_PARAMS
+    res = training.boosted_trees(over.withColumnRenamed("row_id", "event_id"), validation, params, names,
+                                 work_dir(spark, "gbt"), round_budget=ROUND_BUDGET)
+    return spark.createDataFrame([(res["rounds"], res["val_auc"], res["val_logloss"])],
+                                 "rounds int, val_auc double, val_logloss double")
+
+
+# Parameters used when no search result is given.
+DEFAULT_PARAMS = {"n_estimators": 300, "max_depth": 5, "learning_rate": 0.1, "subsample": 0.8,
+                  "colsample_bytree": 0.8, "min_child_weight": 3.0, "gamma": 0.1, "reg_alpha": 1e-3,
+                  "reg_lambda": 1.0}
+
+
+def cross_validate(spark, data_dir, params=None, inputs=None):
+    names, split, train, validation, over = inputs or _training_inputs(spark, data_dir)
+    params = params or training.best_params(_search(spark, data_dir, (names, split, train, validation, over)))
+    folds = sampling.stratified_folds(train)
+    return training.cross_validate(folds.select("event_id", "features", "label", "fold"), params, names,
+                                   work_dir(spark, "cv"), round_budget=ROUND_BUDGET)
+
+
+def training_run(spark, data_dir, features=None, label=None):
+    """The whole training job; returns one row of test metrics."""
+    inputs = _training_inputs(spark, data_dir, features)
+    names, split, train, validation, over = inputs
+    registry = _t(spark, data_dir, "model_registry")
+    label = label or _next_version(registry)
+    means, stds = sampling.column_moments(train, len(names))
+    log.warning("baseline logistic_regression val_auc=%s", training.logistic_baseline(over, validation, means, stds))
+    log.warning("baseline random_forest val_auc=%s", training.forest_baseline(over, validation))
+    trials = _search(spark, data_dir, inputs)
+    params = training.best_params(trials)
+    cv = cross_validate(spark, data_dir, params, inputs)
+    run_dir = work_dir(spark, f"run-{label}")
+    training.persist_to(cv, os.path.join(run_dir, "cv_folds"))
+    cv.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"), F.avg("f1").alias("mean_f1"),
+           F.stddev_pop("f1").alias("std_f1")).write.mode("overwrite").parquet(os.path.join(run_dir, "cv_summary"))
+    trials.write.mode("overwrite").parquet(os.path.join(run_dir, "params"))
+    final = training.boosted_trees(over.withColumnRenamed("row_id", "event_id"), validation, params, names,
+                                   os.path.join(run_dir, "spark_model"), label=label, round_budget=ROUND_BUDGET)
+    ens = final["ensemble"]
+    test = split.filter(F.col("split") == "test")
+    scored = training.score_with(ens, test).select(F.lit(label).alias("model_version"), "score",
+                                                   F.col("label").cast("int").alias("churned"))
+    result = training.persist_to(metrics.model_evaluation(scored), os.path.join(run_dir, "test_metrics"))
+    # Saved model with feature names and version label, importance CSV, input example.
+    meta = spark.createDataFrame([(label, 0.0, names)], "model_version string, base_score double, feature_names array<string>")
+    model_store.save_model(final["nodes"], meta, os.path.join(run_dir, "model"), label)
+    sample = sampling.sample_rows(split.filter(F.col("split") == "validation"))
+    importance = trees.global_importance(trees.explain(sample, ens), names)
+    export_importance(importance, os.path.join(run_dir, "feature_importance"))
+    sampling.sample_rows(split, 5).write.mode("overwrite").parquet(os.path.join(run_dir, "input_example"))
+    return result
+
+
+def _next_version(registry: DataFrame) -> str:
+    versions = [r[0] for r in registry.select("model_version").collect()]
+    numbers = [int(v) for v in versions if str(v).isdigit()]
+    return str(max(numbers) + 1) if numbers else "1"
+
+
+def retraining_report(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRESHOLD):
+    """Nightly report: features first, then drift and training; the new
+    model and the production model are compared on the same test rows."""
+    import datetime as dt
+
+    stored = feature_build(spark, data_dir)
+    checked = drift.drift_flags(drift.psi(drift.time_slices(stored, as_of), edges="own"), threshold)
+    checked = training.persist_to(checked, work_dir(spark, "drift_results"))
+    new = training_run(spark, data_dir, features=stored).first()
+    names = model_feature_names(_t(spark, data_dir, "model_registry"))
+    split = sampling.stratified_split(sampling.feature_matrix(stored, names))
+    test = split.filter(F.col("split") == "test")
+    prod = _production(spark, data_dir)
+    prod_auc = training.exact_auc(training.score_with(prod, test))
+    new_auc = new["test_auc_roc"]
+    decision = "promote_model" if new_auc is not None and new_auc >= prod_auc + preset.PROMOTION_MIN_GAIN \
+        else "skip_promotion"
+    report_date = dt.date.fromisoformat(as_of[:10])
+    out = checked.select("feature", "psi", "drifted", F.lit(new_auc).alias("new_auc"),
+                         F.lit(prod_auc).alias("prod_auc"), F.lit(decision).alias("decision"),
+                         F.lit(report_date).alias("report_date"))
+    path = work_dir(spark, "retraining_report")
+    out.write.mode("overwrite").parquet(path)
+    log.warning("retraining report: new_auc=%s prod_auc=%s decision=%s", new_auc, prod_auc, decision)
+    return spark.read.parquet(path)

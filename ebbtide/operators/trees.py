@@ -94,7 +94,7 @@ def _extract_paths(ens: Ensemble, cover: np.ndarray) -> None:
                 ens.paths.append({
                     "features": np.array(order, dtype=np.int64),
                     "edges": [[(e[0], e[1]) for e in feats[f]] for f in order],
-                    "z": z, "leaf": float(ens.leaf_value[node]), "table": None,
+                    "z": z, "leaf": float(ens.leaf_value[node]), "table": None, "root": int(root),
                 })
                 continue
             y, n = int(ens.yes[node]), int(ens.no[node])
