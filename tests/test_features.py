@@ -32,3 +32,25 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf_dir, scratch):
     full = build_features(raw_all)
     assert merged.count() == full.count() == merged.select("event_id").distinct().count()
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_feature_queries_match_sql(spark, sf_dir, duck):
+    from ebbtide import jobs
+    from ebbtide.plans import oracle_sql as o
+
+    cases = {
+        "ratio_features": o.RATIO_FEATURES_SQL, "score_features": o.SCORE_FEATURES_SQL,
+        "categorical_encodings": o.CATEGORICAL_ENCODINGS_SQL,
+        "rolling_window_features": o.ROLLING_WINDOW_FEATURES_SQL, "clean_snapshots": o.CLEAN_SNAPSHOTS_SQL,
+        "dataset_profile": o.DATASET_PROFILE_SQL, "churn_rate_by_segment": o.CHURN_RATE_BY_SEGMENT_SQL,
+        "time_slices": o.TIME_SLICES_SQL, "feature_matrix": o.FEATURE_MATRIX_SQL,
+    }
+    for name, sql in cases.items():
+        assert_same_rows(getattr(jobs, name)(spark, sf_dir), duck.execute(sql).df())
+
+
+def test_feature_table_on_odd_rows(spark, odd_dir):
+    from conftest import duck_views
+
+    got = build_features(read_table(spark, odd_dir, "raw_events"))
+    assert_same_rows(got, duck_views(odd_dir).execute(FEATURE_TABLE_SQL).df(), key=["event_id"])
