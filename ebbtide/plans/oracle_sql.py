@@ -63,3 +63,33 @@ FEATURE_MATRIX_SQL = (
             "is_promoter", "is_detractor", "is_long_tenure", "risk_composite", "rolling_avg_logins_30d",
             "rolling_avg_support_calls", "prev_monthly_charges", "charges_change_pct")
     ) + "] AS features, churned::DOUBLE AS label FROM ftab")
+
+_SLICED = (
+    "sliced AS (SELECT 'recent' AS slice, * FROM ftab "
+    "WHERE event_timestamp >= TIMESTAMPTZ '2026-12-25 00:00:00+00' - INTERVAL 7 DAY "
+    "UNION ALL SELECT 'baseline' AS slice, * FROM ftab "
+    "WHERE event_timestamp BETWEEN TIMESTAMPTZ '2026-12-25 00:00:00+00' - INTERVAL 37 DAY "
+    "AND TIMESTAMPTZ '2026-12-25 00:00:00+00' - INTERVAL 7 DAY)"
+)
+_OWN_EDGES = "edge_src AS (SELECT * FROM (VALUES ('baseline', 'baseline'), ('recent', 'recent')) t(edge_slice, binned))"
+_BASE_EDGES = "edge_src AS (SELECT * FROM (VALUES ('baseline', 'baseline'), ('baseline', 'recent')) t(edge_slice, binned))"
+_SHARES = _read("drift_shares")
+_PSI = (
+    " SELECT f.feature, CASE WHEN (SELECT count(*) FROM sliced WHERE slice = 'baseline') > 0"
+    " AND (SELECT count(*) FROM sliced WHERE slice = 'recent') > 0 THEN round(({sum_expr}), 4) END AS psi"
+    " FROM (SELECT DISTINCT feature FROM long) f"
+)
+_PSI_SUM = (
+    "SELECT coalesce(sum((coalesce(a.share, 0) + CASE WHEN coalesce(a.share, 0) = 0 THEN 0.0001 ELSE 0 END"
+    " - (coalesce(e.share, 0) + CASE WHEN coalesce(e.share, 0) = 0 THEN 0.0001 ELSE 0 END))"
+    " * ln((coalesce(a.share, 0) + CASE WHEN coalesce(a.share, 0) = 0 THEN 0.0001 ELSE 0 END)"
+    " / (coalesce(e.share, 0) + CASE WHEN coalesce(e.share, 0) = 0 THEN 0.0001 ELSE 0 END))), {empty})"
+    " FROM (SELECT * FROM shares WHERE slice = 'baseline' AND feature = f.feature) e"
+    " FULL JOIN (SELECT * FROM shares WHERE slice = 'recent' AND feature = f.feature) a ON a.bin = e.bin"
+)
+FEATURE_HISTOGRAM_SQL = (f"{_FEATURES}, {_SLICED}, {_OWN_EDGES}, {_SHARES} "
+                         "SELECT feature, bin::INTEGER AS bin, bin_low, bin_high, share FROM shares WHERE slice = 'baseline'")
+PSI_OWN_EDGES_SQL = (f"{_FEATURES}, {_SLICED}, {_OWN_EDGES}, {_SHARES}"
+                     + _PSI.format(sum_expr=_PSI_SUM.format(empty="0.0")))
+PSI_BASELINE_EDGES_SQL = (f"{_FEATURES}, {_SLICED}, {_BASE_EDGES}, {_SHARES}"
+                          + _PSI.format(sum_expr=_PSI_SUM.format(empty="NULL")))
