@@ -23,7 +23,7 @@ from ebbtide.operators import smote as smote_op
 from ebbtide.plans import refresh, scoring, training
 from ebbtide.sources import broker
 from ebbtide.streaming import ingest as stream_ingest_mod
-from ebbtide.session import ensure_utc, work_dir
+from ebbtide.session import ensure_utc, shared_base, work_dir
 from ebbtide.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -415,8 +415,7 @@ def serving_features(spark, data_dir):
 
 def local_model_path(spark) -> str:
     """Where the fallback copy of the production model is kept."""
-    base = work_dir(spark, "x").rsplit("/", 1)[0]
-    return f"{base}/models/local"
+    return os.path.join(shared_base(spark), "models", "local")
 
 
 def production_model(spark, data_dir):
@@ -559,15 +558,15 @@ def forest_baseline(spark, data_dir):
 
 
 def _search(spark, data_dir, inputs=None, trials=preset.SEARCH_TRIALS):
-    key = ("search", data_dir, id(spark), trials)
-    if inputs is None and key in _PERSISTED:
+    inputs = inputs or _training_inputs(spark, data_dir)
+    key = ("search", id(inputs[1]), trials)
+    if key in _PERSISTED:
         return _PERSISTED[key]
-    names, split, train, validation, over = inputs or _training_inputs(spark, data_dir)
+    names, split, train, validation, over = inputs
     table = training.param_search(over.withColumnRenamed("row_id", "event_id"), validation, names,
                                   work_dir(spark, "search"), trials=trials, round_budget=ROUND_BUDGET)
     out = training.persist_to(table, work_dir(spark, "trials"))
-    if inputs is None:
-        _PERSISTED[key] = out
+    _PERSISTED[key] = out
     return out
 
 

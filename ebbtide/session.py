@@ -39,20 +39,25 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
-
-    Reads ``spark.checkpoint.dir`` from the session; the caller must set it
-    (tests and local runs point it at a scratch folder).
-    """
+def shared_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (a local scratch folder is set
+    for single-machine sessions that have none)."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
         # A single-machine session has no shared storage to lose.
         base = set_checkpoint_dir_if_unset(spark, tempfile.mkdtemp(prefix="ebbtide-"))
-    path = os.path.join(str(base).removeprefix("file:"), f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return str(base).removeprefix("file:")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint directory.
+
+    Reads ``spark.checkpoint.dir`` from the session; the caller must set it
+    (tests and local runs point it at a scratch folder).
+    """
+    return os.path.join(shared_base(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def set_checkpoint_dir_if_unset(spark: SparkSession, fallback: str) -> str:
