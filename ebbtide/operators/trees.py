@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ebbtide.session import ship_package
+
 # Upper bound on nodes collected for one model; larger tables are rejected.
 MAX_MODEL_NODES = 2_000_000
 
@@ -200,6 +202,7 @@ def score_versions(features: DataFrame, ensembles: dict[str, Ensemble], features
                    keep: list[str] = ("event_id",)) -> DataFrame:
     """One row per (input row, version): margin and probability 1/(1+e^-margin)."""
     spark = features.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(ensembles)
     versions = sorted(ensembles)
     width = len(next(iter(ensembles.values())).feature_names) if ensembles else 0
@@ -223,6 +226,7 @@ def explain(features: DataFrame, ens: Ensemble, features_col: str = "features",
             keep: list[str] = ("event_id",)) -> DataFrame:
     """Add base (expected margin) and contributions (per feature, model order)."""
     spark = features.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(ens)
     width = len(ens.feature_names)
     schema = T.StructType([T.StructField("base", T.DoubleType()),

@@ -18,6 +18,7 @@ from ebbtide import preset
 from ebbtide.functions import features as fx
 from ebbtide.functions.parse import field_kind, numeric_field, string_field
 from ebbtide.operators import trees
+from ebbtide.session import ship_package
 
 REQUEST_KEYS = ["request_id", "received_at"]
 
@@ -126,6 +127,7 @@ def serving_features(requests: DataFrame, names: list[str] = preset.FEATURES) ->
 
 def score_and_explain(df: DataFrame, ens: trees.Ensemble, features_col: str = "features") -> DataFrame:
     """Add margin and contributions from the model, in Arrow batches."""
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(ens)
     width = len(ens.feature_names)
     schema = T.StructType([T.StructField("margin", T.DoubleType()),
