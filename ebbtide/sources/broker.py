@@ -10,7 +10,7 @@ batch -- or a whole log -- adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.parse import UUID_PATTERN, is_single_json_value, string_field
@@ -91,23 +91,20 @@ def new_raw_rows(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
 
 def append_batch(decoded: DataFrame, stored_ids: DataFrame, table_path: str,
-                 quarantine_path: str | None = None) -> int:
+                 quarantine_path: str | None = None) -> None:
     """Append the batch's new events to the Parquet table at ``table_path``
     (created when absent) with ``ingested_at`` set at write time, and the
-    rejected records to ``quarantine_path``. Returns the rows appended.
+    rejected records to ``quarantine_path``.
 
     The table must have a single writer: Parquet appends are not transactional.
     """
     rows = new_raw_rows(decoded, stored_ids).withColumn("ingested_at", F.current_timestamp())
-    seen = Observation("appended")
-    rows.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(table_path)
-    n = int(seen.get["n"])
+    rows.write.mode("append").parquet(table_path)
     if quarantine_path is not None:
         rejects = decoded.filter(F.col("reject_reason").isNotNull()).select(
             "log_partition", "log_offset", "broker_ts", "reject_reason",
             F.base64(F.col("value")).alias("value_base64"))
         rejects.write.mode("append").parquet(quarantine_path)
-    return n
 
 
 def conflicting_event_ids(raw: DataFrame, decoded: DataFrame) -> DataFrame:
