@@ -18,40 +18,31 @@ DECIMAL_LITERAL = r"^-?[0-9]+(\.[0-9]+)?$"
 # A UUID in 8-4-4-4-12 hex digits, any case.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
-
 def decimal_text_to_double(text: Column) -> Column:
     """Text holding a decimal literal -> double; anything else -> NULL."""
     return F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
 
 
 
-def _try_decimal(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("decimal(38,18)"))
-
-
 def decimal_text_to_int(text: Column) -> Column:
-    """Text holding a decimal literal -> int truncated toward zero.
-
-    Values outside the int range, and any other text, give NULL.
-    """
-    dec = _try_decimal(text)
-    return F.when((dec >= F.lit(INT_MIN)) & (dec < F.lit(INT_MAX + 1)), dec.cast("int"))
+    """Text holding a decimal literal -> int truncated toward zero (the digits
+    before the point). Values outside the int range, and any other text, give
+    NULL."""
+    return F.when(text.rlike(DECIMAL_LITERAL), F.substring_index(text, ".", 1).try_cast("int"))
 
 
-def parse_text_map(payload: Column) -> Column:
-    """A JSON object as map<string,string>: strings unquoted, other values as
-    JSON text. A map (unlike a struct) keeps the optimizer from splitting the
-    parse into one pass per field."""
-    return F.from_json(payload, T.MapType(T.StringType(), T.StringType()))
+def text_struct_schema(names: list[str]) -> T.StructType:
+    """Every named field read as text: strings unquoted, other values as JSON text."""
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
 def typed_attributes(parsed: Column) -> list[Column]:
-    """The 21 snapshot attributes with their types, from a text map."""
+    """The 21 snapshot attributes with their types, from an all-text struct
+    column (select the parsed struct as its own column first, so the parse
+    runs once per row rather than once per field)."""
     out = []
     for name in preset.FLAT_ATTRIBUTE_ORDER:
-        raw = F.try_element_at(parsed, F.lit(name))
+        raw = parsed.getField(name)
         if name in preset.TEXT_ATTRIBUTES:
             out.append(raw.alias(name))
         elif name in preset.INT_ATTRIBUTES:

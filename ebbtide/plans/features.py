@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbtide import preset
 from ebbtide.functions import features as fx
-from ebbtide.functions.parse import parse_text_map, typed_attributes
+from ebbtide.functions.parse import text_struct_schema, typed_attributes
 from ebbtide.operators.history import add_history_features
 
 log = logging.getLogger(__name__)
@@ -30,8 +30,9 @@ def flatten_payload(raw: DataFrame, payload: str = "payload") -> DataFrame:
     number or decimal text truncated toward zero, decimals the same without
     truncation; junk, booleans and out-of-int-range values give NULL.
     """
-    parsed = raw.select(*ENVELOPE, parse_text_map(F.col(payload)).alias("_m"))
-    return parsed.select(*ENVELOPE, *typed_attributes(F.col("_m")))
+    schema = text_struct_schema(preset.FLAT_ATTRIBUTE_ORDER)
+    parsed = raw.select(*ENVELOPE, F.from_json(F.col(payload), schema).alias("_s"))
+    return parsed.select(*ENVELOPE, *typed_attributes(F.col("_s")))
 
 
 def add_snapshot_features(flat: DataFrame) -> DataFrame:
@@ -130,7 +131,10 @@ def write_feature_table(features: DataFrame, path: str, buckets: int = CUSTOMER_
     The profile is computed from the written files in one aggregate, so the
     plan runs once.
     """
-    features.withColumn(BUCKET, customer_bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    # Rebalance on the bucket so each task writes few bucket folders (AQE
+    # splits large buckets), instead of every task writing every bucket.
+    (features.withColumn(BUCKET, customer_bucket(buckets)).hint("rebalance", BUCKET)
+     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
     stored = read_feature_table(features.sparkSession, path)
     prof = dataset_profile(stored).first()
     log.warning("feature table written: rows=%s churn_rate=%s", prof["rows"], prof["churn_rate"])

@@ -37,7 +37,7 @@ def refresh_feature_table(raw_all: DataFrame, added: DataFrame, table_path: str,
     kept = (stored.join(touched, BUCKET, "left_semi")
             .join(affected, "customer_id", "left_anti").select(*FEATURE_TABLE_COLUMNS, BUCKET))
     fresh = recomputed.withColumn(BUCKET, customer_bucket(buckets))
-    kept.unionByName(fresh).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
+    kept.unionByName(fresh).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
     (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table_path))
     return spark.read.parquet(table_path).select(*FEATURE_TABLE_COLUMNS)
