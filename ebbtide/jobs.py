@@ -106,15 +106,15 @@ def time_slices(spark, data_dir):
 
 
 def feature_histogram(spark, data_dir):
-    return drift.feature_histogram(_sliced(spark, data_dir))
+    return drift.feature_histogram(_sliced(spark, data_dir), materialize=True)
 
 
 def psi_own_edges(spark, data_dir):
-    return drift.psi(_sliced(spark, data_dir), edges="own")
+    return drift.psi(_sliced(spark, data_dir), edges="own", materialize=True)
 
 
 def psi_baseline_edges(spark, data_dir):
-    return drift.psi(_sliced(spark, data_dir), edges="baseline")
+    return drift.psi(_sliced(spark, data_dir), edges="baseline", materialize=True)
 
 
 def drift_check(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRESHOLD):
