@@ -63,7 +63,7 @@ def average_precision(df: DataFrame, keys: list[str] = GROUP, score: str = "scor
 
 
 def approx_roc_auc(df: DataFrame, keys: list[str] = GROUP, score: str = "score", label: str = "churned",
-                   bits: int = 12) -> DataFrame:
+                   bits: int = 14) -> DataFrame:
     """ROC AUC from a score histogram: 2^bits order-preserving buckets per
     binary octave, pairs inside one bucket counting one half. Class counts are
     exact; the histogram size per group is bounded whatever the row count."""
