@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ebbtide import preset
+from ebbtide.functions import features as fx
 from ebbtide.operators import drift, metrics, model_store, monitor, sampling, trees
 from ebbtide.plans import features as fp
 from ebbtide.operators import smote as smote_op
@@ -667,3 +668,27 @@ def retraining_report(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRES
     out.write.mode("overwrite").parquet(path)
     log.warning("retraining report: new_auc=%s prod_auc=%s decision=%s", new_auc, prod_auc, decision)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- further reports
+
+def churn_by_tenure_and_nps(spark, data_dir):
+    """Churn rate and engagement per tenure bucket and NPS group of labelled snapshots."""
+    return fp.churn_by_tenure_and_nps(_derived(spark, data_dir))
+
+
+def customer_risk_scores(spark, data_dir):
+    """Score every customer's latest snapshot with the production model:
+    probability, decision, tier and top risk factors, one row per customer."""
+    ens, label = production_model(spark, data_dir)
+    thr = _decision_threshold(spark, data_dir, ens.version)
+    latest = fp.latest_snapshots(feature_table(spark, data_dir))
+    m = sampling.feature_matrix(latest, ens.feature_names).join(latest.select("event_id", "customer_id",
+                                                                              "event_timestamp"), "event_id")
+    scored = scoring.score_and_explain(m, ens)
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
+    return scored.select(
+        "customer_id", "event_id", "event_timestamp", F.round(p, 4).alias("churn_probability"),
+        (p >= F.lit(thr)).alias("churn_prediction"), fx.risk_tier(p).alias("risk_tier"),
+        trees.top_factors("contributions", "features", ens.feature_names, preset.TOP_FACTORS).alias("top_risk_factors"),
+        F.lit(label).alias("model_version"))

@@ -144,3 +144,26 @@ def write_feature_table(features: DataFrame, path: str, buckets: int = CUSTOMER_
 def read_feature_table(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
 
+
+
+def latest_snapshots(features: DataFrame, key: str = "customer_id", ts: str = "event_timestamp",
+                     row_id: str = "event_id") -> DataFrame:
+    """Each customer's latest feature row by (time, id), NULL times first.
+
+    An aggregate (``max_by``) rather than a window: partial aggregation folds a
+    hot customer's rows before the shuffle.
+    """
+    order = F.struct(F.coalesce(F.unix_micros(F.col(ts)), F.lit(-(2**63))).alias("t"), F.col(row_id).alias("i"))
+    cols = [c for c in features.columns if c != key]
+    latest = features.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_r"))
+    return latest.select(key, "_r.*").select(*features.columns)
+
+
+def churn_by_tenure_and_nps(derived: DataFrame) -> DataFrame:
+    """Churn rate, mean engagement and snapshot count per tenure bucket and NPS group."""
+    labelled = derived.filter(F.col(preset.LABEL).isNotNull())
+    return labelled.groupBy("tenure_bucket", "nps_group").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg(F.col(preset.LABEL).cast("double")).alias("churn_rate"),
+        F.avg("engagement_score").alias("mean_engagement_score"),
+    )

@@ -168,3 +168,14 @@ def test_stream_monitor_equals_batch(spark, sf_dir):
 def test_model_roundtrip(spark, sf_dir):
     r = jobs.model_roundtrip(spark, sf_dir).first()
     assert r["max_margin_diff"] == 0.0 and r["fallback_label"] == "local" and r["features"] == 32
+
+
+def test_customer_risk_scores_one_per_customer(spark, sf_dir):
+    out = jobs.customer_risk_scores(spark, sf_dir)
+    feats = jobs.feature_table(spark, sf_dir)
+    assert out.count() == feats.select("customer_id").distinct().count() == out.select("customer_id").distinct().count()
+    # The chosen snapshot is the customer's latest one.
+    latest = feats.groupBy("customer_id").agg(F.max("event_timestamp").alias("t"))
+    bad = out.join(latest, "customer_id").filter(
+        F.col("t").isNotNull() & (F.col("event_timestamp").isNull() | (F.col("event_timestamp") != F.col("t")))).count()
+    assert bad == 0
