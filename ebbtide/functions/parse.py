@@ -52,11 +52,6 @@ def typed_attributes(parsed: Column) -> list[Column]:
     return out
 
 
-def json_kind(variant: Column) -> Column:
-    """Kind of a parsed JSON value: OBJECT, ARRAY, STRING, BOOLEAN, number type, VOID."""
-    return F.schema_of_variant(variant)
-
-
 def is_single_json_value(text: Column, variant: Column) -> Column:
     """True when ``text`` holds exactly one JSON value and nothing after it.
 

@@ -11,7 +11,6 @@ partition overwrite.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ebbtide.plans.features import (BUCKET, CUSTOMER_BUCKETS, FEATURE_TABLE_COLUMNS, build_features,
                                     customer_bucket)
