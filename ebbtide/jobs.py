@@ -24,6 +24,7 @@ from ebbtide.operators import smote as smote_op
 from ebbtide.plans import refresh, scoring, training
 from ebbtide.sources import broker
 from ebbtide.streaming import ingest as stream_ingest_mod
+from ebbtide.streaming import scoring as stream_scoring
 from ebbtide.session import ensure_utc, shared_base, work_dir
 from ebbtide.sources.tables import read_table
 
@@ -475,28 +476,21 @@ def model_roundtrip(spark, data_dir):
 def stream_score(spark, data_dir):
     """Score the request table read as a stream, keep running counters, and
     return every prediction written."""
-    from ebbtide.streaming import scoring as stream_scoring
-
     ens, label = production_model(spark, data_dir)
     thr = _decision_threshold(spark, data_dir, ens.version)
     schema = _t(spark, data_dir, "scoring_requests").schema
     sink, ckpt = work_dir(spark, "prediction_stream"), work_dir(spark, "prediction_checkpoint")
-    mon, mon_ckpt = work_dir(spark, "prediction_monitor"), work_dir(spark, "prediction_monitor_checkpoint")
+    mon = work_dir(spark, "prediction_counters")
     stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "scoring_requests.parquet")
     predictions = scoring.batch_score(stream, ens, label, thr)
-    q1 = stream_scoring.start_prediction_sink(predictions, sink, ckpt)
-    q2 = stream_scoring.start_monitor(stream_scoring.served_view(
-        scoring.batch_score(stream_ingest_mod.file_stream(spark, data_dir, schema, "scoring_requests.parquet"),
-                            ens, label, thr)), mon, mon_ckpt)
-    q1.awaitTermination()
-    q2.awaitTermination()
+    stream_scoring.start_prediction_sink(predictions, sink, mon, ckpt).awaitTermination()
+    counters = stream_scoring.running_counters(spark, mon).collect()
+    log.warning("serving counters: %s", {r["le"]: r["count"] for r in counters})
     return spark.read.parquet(sink).select(*scoring.PREDICTION_COLUMNS)
 
 
 def stream_monitor(spark, data_dir):
     """Running serving counters and histogram over the prediction log as a stream."""
-    from ebbtide.streaming import scoring as stream_scoring
-
     schema = _t(spark, data_dir, "prediction_log").schema
     sink, ckpt = work_dir(spark, "serving_monitor"), work_dir(spark, "serving_monitor_checkpoint")
     stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "prediction_log.parquet")

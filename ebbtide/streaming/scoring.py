@@ -1,10 +1,11 @@
 """Streaming scoring and the running serving monitor.
 
 Scoring is stateless: each micro-batch goes through the same plan as a batch
-request table. Predictions are written per micro-batch into a folder named by
-the batch number (an overwrite, so a replayed batch replaces itself rather
-than adding rows). Counters and the probability histogram are one global
-streaming aggregate kept in the checkpointed state store.
+request table. Predictions and that batch's counters are written into folders
+named by the batch number (overwrites, so a replayed batch replaces itself
+rather than adding rows); running counters are the sum over batch folders.
+The serving-log monitor is one global streaming aggregate kept in the
+checkpointed state store.
 """
 
 from __future__ import annotations
@@ -22,15 +23,28 @@ def _availability(trigger):
     return trigger or {"availableNow": True}
 
 
-def start_prediction_sink(predictions: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None):
-    """Write each micro-batch of predictions under ``sink_path/batch=<id>``."""
+def start_prediction_sink(predictions: DataFrame, sink_path: str, counters_path: str, checkpoint: str,
+                          trigger: dict | None = None, bounds: list[float] = preset.SCORE_BUCKETS):
+    """Write each micro-batch of predictions under ``sink_path/batch=<id>``
+    and its counters and histogram under ``counters_path/batch=<id>``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         batch.write.mode("overwrite").parquet(os.path.join(sink_path, f"batch={batch_id}"))
+        running_monitor(served_view(batch), bounds).write.mode("overwrite").parquet(
+            os.path.join(counters_path, f"batch={batch_id}"))
+        batch.unpersist()
 
     return (predictions.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(**_availability(trigger)).start())
 
 
+def running_counters(spark, counters_path: str, bounds: list[float] = preset.SCORE_BUCKETS) -> DataFrame:
+    """Counters and histogram over every written batch, one row per bound."""
+    per_batch = spark.read.parquet(counters_path)
+    names = [c for c in per_batch.columns if c != "batch"]
+    return monitor_rows(per_batch.agg(*[F.sum(c).cast("long").alias(c) for c in names]), bounds)
+
+
 def running_monitor(log: DataFrame, bounds: list[float] = preset.SCORE_BUCKETS,
                     high_risk: float = preset.HIGH_RISK_PROBABILITY) -> DataFrame:
     """One global aggregate: histogram counts per bound and the counters."""

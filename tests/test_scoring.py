@@ -179,3 +179,21 @@ def test_customer_risk_scores_one_per_customer(spark, sf_dir):
     bad = out.join(latest, "customer_id").filter(
         F.col("t").isNotNull() & (F.col("event_timestamp").isNull() | (F.col("event_timestamp") != F.col("t")))).count()
     assert bad == 0
+
+
+def test_stream_counters_match_batch(spark, sf_dir, scratch):
+    from ebbtide.streaming import ingest as streaming_ingest
+    from ebbtide.streaming import scoring as streaming
+
+    ens, label = jobs.production_model(spark, sf_dir)
+    schema = spark.read.parquet(os.path.join(sf_dir, "scoring_requests.parquet")).schema
+    src = os.path.join(scratch, "req")
+    spark.read.parquet(os.path.join(sf_dir, "scoring_requests.parquet")).repartition(3).write.parquet(src)
+    stream = streaming_ingest.file_stream(spark, src, schema, max_files_per_trigger=1)
+    sink, counters, ckpt = (os.path.join(scratch, n) for n in ("sink", "counters", "ckpt"))
+    streaming.start_prediction_sink(scoring.batch_score(stream, ens, label), sink, counters, ckpt).awaitTermination()
+    got = {r["le"]: r for r in streaming.running_counters(spark, counters).collect()}
+    preds = spark.read.parquet(sink)
+    ok = preds.filter(F.col("error").isNull())
+    assert got["+Inf"]["count"] == ok.count() == got["+Inf"]["success_requests"]
+    assert got["+Inf"]["error_requests"] == preds.filter(F.col("error").isNotNull()).count()
