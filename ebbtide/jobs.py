@@ -44,6 +44,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 def flatten_payload(spark, data_dir):
+    """Envelope columns and the 21 typed snapshot attributes of every raw event."""
     return fp.flatten_payload(_t(spark, data_dir, "raw_events"))
 
 
@@ -52,21 +53,25 @@ def _derived(spark, data_dir):
 
 
 def ratio_features(spark, data_dir):
+    """Per-snapshot ratio features and 0/1 flags."""
     return _derived(spark, data_dir).select(
         "event_id", "charges_per_tenure", "total_vs_expected_ratio", "logins_per_feature", "calls_per_tenure",
         "is_dormant", "is_promoter", "is_detractor", "is_long_tenure")
 
 
 def score_features(spark, data_dir):
+    """Per-snapshot engagement, distress and risk scores, NPS group and tenure bucket."""
     return _derived(spark, data_dir).select(
         "event_id", "engagement_score", "support_distress_score", "risk_composite", "nps_group", "tenure_bucket")
 
 
 def categorical_encodings(spark, data_dir):
+    """Fixed integer codes of plan, contract type and payment method."""
     return _derived(spark, data_dir).select("event_id", "plan_encoded", "contract_encoded", "payment_encoded")
 
 
 def rolling_window_features(spark, data_dir):
+    """30-day rolling means of logins and support calls, previous charge and its change."""
     flat = fp.flatten_payload(_t(spark, data_dir, "raw_events"))
     return fp.add_window_features(flat).select(
         "event_id", "rolling_avg_logins_30d", "rolling_avg_support_calls", "prev_monthly_charges",
@@ -74,6 +79,7 @@ def rolling_window_features(spark, data_dir):
 
 
 def clean_snapshots(spark, data_dir):
+    """Snapshots kept by the cleaning rules (required fields present, key values in range)."""
     flat = fp.flatten_payload(_t(spark, data_dir, "raw_events"))
     return fp.clean_snapshots(flat).select("event_id", "customer_id", "churned")
 
@@ -89,10 +95,12 @@ def feature_build(spark, data_dir):
 
 
 def dataset_profile(spark, data_dir):
+    """Rows, positives and churn rate of the feature table."""
     return fp.dataset_profile(feature_table(spark, data_dir))
 
 
 def churn_rate_by_segment(spark, data_dir):
+    """Churn rate and mean risk score per plan code and dormancy flag."""
     return fp.churn_rate_by_segment(feature_table(spark, data_dir))
 
 
@@ -104,18 +112,22 @@ def _sliced(spark, data_dir, as_of=AS_OF, features=None):
 
 
 def time_slices(spark, data_dir):
+    """Feature rows tagged with the recent week and the 30-day baseline before it."""
     return _sliced(spark, data_dir).select("event_id", "slice")
 
 
 def feature_histogram(spark, data_dir):
+    """Ten equal-width bins per monitored column over the baseline slice."""
     return drift.feature_histogram(_sliced(spark, data_dir), materialize=True)
 
 
 def psi_own_edges(spark, data_dir):
+    """PSI per monitored column, each slice binned on its own range."""
     return drift.psi(_sliced(spark, data_dir), edges="own", materialize=True)
 
 
 def psi_baseline_edges(spark, data_dir):
+    """PSI per monitored column with bins fixed by the baseline slice."""
     return drift.psi(_sliced(spark, data_dir), edges="baseline", materialize=True)
 
 
@@ -134,36 +146,44 @@ def drift_check(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRESHOLD):
 
 
 def drift_alerts(spark, data_dir, threshold=preset.DRIFT_THRESHOLD):
+    """Monitored columns whose drift index is above the alert threshold."""
     return drift.drift_alerts(drift_check(spark, data_dir, threshold=threshold), threshold)
 
 
 # ---------------------------------------------------------------- evaluation metrics
 
 def roc_auc(spark, data_dir):
+    """Exact ROC AUC per scored group of labelled snapshots."""
     return metrics.roc_auc(_t(spark, data_dir, "eval_scores"))
 
 
 def approx_roc_auc(spark, data_dir):
+    """ROC AUC per scored group from a bounded score histogram."""
     return metrics.approx_roc_auc(_t(spark, data_dir, "eval_scores"))
 
 
 def average_precision(spark, data_dir):
+    """Step-wise average precision per scored group."""
     return metrics.average_precision(_t(spark, data_dir, "eval_scores"))
 
 
 def confusion_matrix(spark, data_dir):
+    """Confusion counts per scored group at the decision threshold."""
     return metrics.confusion_matrix(_t(spark, data_dir, "eval_scores"))
 
 
 def classification_report(spark, data_dir):
+    """Precision, recall, F1 and support per scored group and class."""
     return metrics.classification_report(_t(spark, data_dir, "eval_scores"))
 
 
 def cv_summary(spark, data_dir):
+    """Mean and population std of per-fold AUC and F1 per model version."""
     return metrics.cv_summary(_t(spark, data_dir, "eval_scores"))
 
 
 def model_evaluation(spark, data_dir):
+    """Held-out test metrics per model version; logs each confusion matrix."""
     scores = _t(spark, data_dir, "eval_scores").filter(F.col("eval_set") == "holdout")
     for row in metrics.confusion_matrix(scores, ["model_version"]).collect():
         log.warning("confusion matrix %s: tn=%s fp=%s fn=%s tp=%s", row["model_version"], row["tn"], row["fp"],
@@ -186,26 +206,32 @@ def promotion_gate(spark, data_dir, challenger=CHALLENGER_VERSION):
 # ---------------------------------------------------------------- serving monitor
 
 def score_histogram(spark, data_dir):
+    """Cumulative histogram of served churn probabilities."""
     return monitor.score_histogram(_t(spark, data_dir, "prediction_log"))
 
 
 def latency_histogram(spark, data_dir):
+    """Cumulative histogram of successful request latency."""
     return monitor.latency_histogram(_t(spark, data_dir, "prediction_log"))
 
 
 def scoring_counters(spark, data_dir):
+    """Serving counters and the sums behind the histograms."""
     return monitor.scoring_counters(_t(spark, data_dir, "prediction_log"))
 
 
 def latency_quantiles(spark, data_dir):
+    """Approximate daily p50/p95/p99 latency per endpoint."""
     return monitor.latency_quantiles(_t(spark, data_dir, "prediction_log"))
 
 
 def risk_tier(spark, data_dir):
+    """Decision flag and risk tier of every served probability."""
     return monitor.tiered_predictions(_t(spark, data_dir, "prediction_log"), _t(spark, data_dir, "model_registry"))
 
 
 def risk_tier_counts(spark, data_dir):
+    """Served predictions per model version and risk tier."""
     return monitor.risk_tier_counts(_t(spark, data_dir, "prediction_log"))
 
 
@@ -218,6 +244,7 @@ def model_feature_names(registry: DataFrame) -> list[str]:
 
 
 def production_version(registry: DataFrame) -> str | None:
+    """The registered version whose stage is Production (latest if several)."""
     row = registry.filter(F.col("stage") == "Production").orderBy(F.col("registered_at").desc()).first()
     return row["model_version"] if row else None
 
@@ -229,10 +256,12 @@ def _matrix(spark, data_dir, features=None):
 
 
 def feature_matrix(spark, data_dir):
+    """Model input rows: 32 features in model order (NULL as 0.0) and the label."""
     return _matrix(spark, data_dir)
 
 
 def sample_rows(spark, data_dir, n=preset.SAMPLE_ROWS):
+    """A seeded sample of n feature rows, the same on any layout."""
     return sampling.sample_rows(_matrix(spark, data_dir), n)
 
 
@@ -241,19 +270,23 @@ def _split(spark, data_dir):
 
 
 def stratified_split(spark, data_dir):
+    """Seeded stratified 60/20/20 split of feature rows."""
     return _split(spark, data_dir).select("event_id", "label", "split")
 
 
 def split_profile(spark, data_dir):
+    """Rows, positives and churn rate of each split and overall."""
     return sampling.split_profile(_split(spark, data_dir))
 
 
 def stratified_folds(spark, data_dir):
+    """Seeded stratified fold of every training row."""
     train = _split(spark, data_dir).filter(F.col("split") == "train")
     return sampling.stratified_folds(train).select("event_id", "label", "fold")
 
 
 def standardize(spark, data_dir):
+    """Feature rows scaled by the training split's mean and population std."""
     split = _split(spark, data_dir)
     width = len(model_feature_names(_t(spark, data_dir, "model_registry")))
     means, stds = sampling.column_moments(split.filter(F.col("split") == "train"), width)
@@ -267,6 +300,7 @@ def _ensembles(spark, data_dir, versions=None):
 
 
 def score_snapshots(spark, data_dir):
+    """Margin and probability of every feature row under every stored model version."""
     return trees.score_versions(_matrix(spark, data_dir), _ensembles(spark, data_dir))
 
 
@@ -277,10 +311,12 @@ def _production(spark, data_dir):
 
 
 def tree_attributions(spark, data_dir):
+    """Exact path-dependent Shapley attributions of the production model per feature row."""
     return trees.explain(_matrix(spark, data_dir), _production(spark, data_dir))
 
 
 def top_risk_factors(spark, data_dir):
+    """The five features moving each row's score most, as the scoring response shows them."""
     ens = _production(spark, data_dir)
     m = _matrix(spark, data_dir)
     explained = trees.explain(m, ens, keep=["event_id", "features"])
@@ -289,11 +325,13 @@ def top_risk_factors(spark, data_dir):
 
 
 def global_importance(spark, data_dir):
+    """Mean absolute attribution per model feature over all feature rows."""
     ens = _production(spark, data_dir)
     return trees.global_importance(trees.explain(_matrix(spark, data_dir), ens), ens.feature_names)
 
 
 def top_features(spark, data_dir, k=10):
+    """The ten most important features by mean absolute attribution."""
     return trees.ranked_importance(global_importance(spark, data_dir), k)
 
 
@@ -306,6 +344,7 @@ def export_importance(importance: DataFrame, path: str) -> DataFrame:
 
 
 def importance_export(spark, data_dir):
+    """Write the ranked feature importance as one CSV file with a header."""
     return export_importance(global_importance(spark, data_dir), work_dir(spark, "feature_importance"))
 
 
@@ -325,11 +364,13 @@ def explanation_report(spark, data_dir, n=preset.SAMPLE_ROWS, k=10):
 # ---------------------------------------------------------------- ingestion
 
 def decode_events(spark, data_dir):
+    """Every distinct broker record decoded to an envelope or rejected with a reason."""
     return broker.decode_events(_t(spark, data_dir, "event_messages")).select(
         "log_partition", "log_offset", "event_id", "customer_id", "event_type", "event_time", "reject_reason")
 
 
 def conflicting_event_ids(spark, data_dir):
+    """Event ids delivered more than once with differing content."""
     return broker.conflicting_event_ids(_t(spark, data_dir, "raw_events"),
                                         broker.decode_events(_t(spark, data_dir, "event_messages")))
 
@@ -403,14 +444,17 @@ def feature_refresh_incremental(spark, data_dir):
 # ---------------------------------------------------------------- scoring requests
 
 def validate_requests(spark, data_dir):
+    """Every failing field of every scoring request."""
     return scoring.validate_requests(_t(spark, data_dir, "scoring_requests"))
 
 
 def request_defaults(spark, data_dir):
+    """The 18 numeric request fields with serving defaults for absent optional ones."""
     return scoring.request_defaults(_t(spark, data_dir, "scoring_requests"))
 
 
 def serving_features(spark, data_dir):
+    """The 32-feature model vector of each valid scoring request."""
     names = model_feature_names(_t(spark, data_dir, "model_registry"))
     return scoring.serving_features(_t(spark, data_dir, "scoring_requests"), names)
 
@@ -431,6 +475,7 @@ def _decision_threshold(spark, data_dir, version):
 
 
 def batch_score(spark, data_dir):
+    """One prediction (with top risk factors) or one error per scoring request."""
     ens, label = production_model(spark, data_dir)
     thr = _decision_threshold(spark, data_dir, ens.version)
     return scoring.batch_score(_t(spark, data_dir, "scoring_requests"), ens, label, thr)
@@ -446,6 +491,7 @@ def publish_predictions(spark, data_dir, topic_path=None):
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish (key, value) prediction messages to a Kafka topic."""
     messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
@@ -529,6 +575,7 @@ def _training_inputs(spark, data_dir, features=None):
 
 
 def smote(spark, data_dir):
+    """Training rows balanced with synthetic minority rows between exact nearest neighbours."""
     split = _split(spark, data_dir)
     return smote_op.smote(split.filter(F.col("split") == "train"))
 
@@ -540,6 +587,7 @@ def smote_lsh(spark, data_dir):
 
 
 def logistic_baseline(spark, data_dir):
+    """Validation AUC of L2 logistic regression on standardised oversampled rows."""
     names, split, train, validation, over = _training_inputs(spark, data_dir)
     means, stds = sampling.column_moments(train, len(names))
     auc = training.logistic_baseline(over, validation, means, stds)
@@ -547,6 +595,7 @@ def logistic_baseline(spark, data_dir):
 
 
 def forest_baseline(spark, data_dir):
+    """Validation AUC of a 200-tree random forest on oversampled rows."""
     names, split, train, validation, over = _training_inputs(spark, data_dir)
     auc = training.forest_baseline(over, validation)
     return spark.createDataFrame([("random_forest", auc)], "model string, val_auc double")
@@ -566,10 +615,12 @@ def _search(spark, data_dir, inputs=None, trials=preset.SEARCH_TRIALS):
 
 
 def param_search(spark, data_dir):
+    """Seeded boosted-tree search: one row per trial with its validation AUC."""
     return _search(spark, data_dir)
 
 
 def best_trial(spark, data_dir):
+    """The search trial with the highest validation AUC."""
     return _search(spark, data_dir).filter(F.col("is_best"))
 
 
@@ -590,6 +641,7 @@ DEFAULT_PARAMS = {"n_estimators": 300, "max_depth": 5, "learning_rate": 0.1, "su
 
 
 def cross_validate(spark, data_dir, params=None, inputs=None):
+    """Per-fold AUC and F1 of the chosen parameters, oversampling inside each fold."""
     names, split, train, validation, over = inputs or _training_inputs(spark, data_dir)
     params = params or training.best_params(_search(spark, data_dir, (names, split, train, validation, over)))
     folds = sampling.stratified_folds(train)

@@ -113,12 +113,14 @@ def conflicting_event_ids(raw: DataFrame, decoded: DataFrame) -> DataFrame:
     Content is compared as normalised JSON: keys sorted, numbers by value,
     strings exact, nested values alike.
     """
-    canon = F.to_json(F.try_parse_json(F.col("_text")))
+    # Compare a digest of the normalised text: the shuffle carries 32 bytes
+    # per delivery instead of whole payloads.
+    canon = F.sha2(F.coalesce(F.to_json(F.try_parse_json(F.col("_text"))), F.col("_text")), 256)
     from_raw = raw.select(F.lower(F.col("event_id")).alias("event_id"), F.col("payload").alias("_text"),
                           F.lit(True).alias("_raw"))
     from_log = decoded.filter(F.col("reject_reason").isNull()).select(
         "event_id", F.col("payload").alias("_text"), F.lit(False).alias("_raw"))
-    both = from_raw.unionByName(from_log).withColumn("_canon", F.coalesce(canon, F.col("_text")))
+    both = from_raw.unionByName(from_log).withColumn("_canon", canon)
     stats = both.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("_canon").alias("variants"),
