@@ -26,7 +26,7 @@ from ebbtide.sources import broker
 from ebbtide.streaming import ingest as stream_ingest_mod
 from ebbtide.streaming import scoring as stream_scoring
 from ebbtide.session import ensure_utc, shared_base, work_dir
-from ebbtide.sources.tables import read_table
+from ebbtide.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +36,14 @@ AS_OF = "2026-12-25 00:00:00"
 CHALLENGER_VERSION = "15"
 
 
+# Tables whose rows carry JSON text parsed per row.
+_TEXT_TABLES = {"raw_events", "event_messages", "scoring_requests"}
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, data_dir, name)
+    df = read_table(spark, data_dir, name)
+    return spread(df) if name in _TEXT_TABLES else df
 
 
 # ---------------------------------------------------------------- features

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbtide import preset
 from ebbtide.functions import features as fx
-from ebbtide.functions.parse import text_struct_schema, typed_attributes
+from ebbtide.functions.parse import typed_attributes
 from ebbtide.operators.history import add_history_features
 
 log = logging.getLogger(__name__)
@@ -30,9 +30,13 @@ def flatten_payload(raw: DataFrame, payload: str = "payload") -> DataFrame:
     number or decimal text truncated toward zero, decimals the same without
     truncation; junk, booleans and out-of-int-range values give NULL.
     """
-    schema = text_struct_schema(preset.FLAT_ATTRIBUTE_ORDER)
-    parsed = raw.select(*ENVELOPE, F.from_json(F.col(payload), schema).alias("_s"))
-    return parsed.select(*ENVELOPE, *typed_attributes(F.col("_s")))
+    # json_tuple parses each payload once into text fields. As a generator it
+    # also keeps row filters on the attributes (cleaning) from being pushed
+    # below the parse and re-parsing the payload once per filtered field.
+    names = preset.FLAT_ATTRIBUTE_ORDER
+    parsed = raw.select(*ENVELOPE, F.json_tuple(F.col(payload), *names).alias(*names))
+    as_struct = F.struct(*[F.col(n) for n in names])
+    return parsed.select(*ENVELOPE, as_struct.alias("_s")).select(*ENVELOPE, *typed_attributes(F.col("_s")))
 
 
 def add_snapshot_features(flat: DataFrame) -> DataFrame:
