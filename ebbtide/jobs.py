@@ -399,10 +399,9 @@ def append_messages(spark, data_dir, table_path: str, quarantine_path: str) -> D
 
 
 def ingest_batch_append(spark, data_dir):
-    """Append the message log to the raw table twice (a replay); the second
-    run adds nothing. Returns the whole raw table after the append."""
+    """Append the message log to the raw table as one batch (idempotent: a
+    replay of the batch adds nothing). Returns the whole raw table after it."""
     table, quarantine = work_dir(spark, "raw_events_appended"), work_dir(spark, "quarantine")
-    append_messages(spark, data_dir, table, quarantine)
     added = append_messages(spark, data_dir, table, quarantine)
     return _raw_rows(_t(spark, data_dir, "raw_events")).unionByName(_raw_rows(added))
 

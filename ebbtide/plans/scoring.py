@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ebbtide import preset
 from ebbtide.functions import features as fx
-from ebbtide.functions.parse import field_kind, numeric_field, string_field
+from ebbtide.functions.parse import DECIMAL_LITERAL, string_field
 from ebbtide.operators import trees
 from ebbtide.session import ship_package
 
@@ -27,23 +27,34 @@ def _trim_blanks(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+# A whole decimal literal: integer fields accept 12 and 12.0, not 12.5.
+WHOLE_LITERAL = r"^-?[0-9]+(\.0+)?$"
+
+
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Parse each body once and add, per field, its value (decimal), whether it
-    is present, and whether it passes the type rule."""
+    """Parse each body once and add, per field, whether it is present, whether
+    it passes the type rule, and its value (decimal).
+
+    ``json_tuple`` reads every field as text in one pass (numbers in JSON form,
+    strings unquoted); being a generator it also keeps row filters on the
+    results from being pushed below the parse. A variant parse supplies the two
+    checks that need JSON types: the body is an object, customer_id a string.
+    """
+    names = [n for n, *_ in preset.REQUEST_FIELDS]
+    texts = requests.select("*", F.json_tuple(F.col(body), *names).alias(*[f"_t_{n}" for n in names]))
     v = F.try_parse_json(F.col(body))
-    staged = requests.withColumn("_v", v).withColumn(
-        "_obj", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)))
-    cols = {"_customer": F.when(F.col("_obj"), string_field(F.col("_v"), "customer_id"))}
+    staged = texts.withColumn("_v", v).withColumns({
+        "_obj": F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)),
+        "_customer": string_field(F.col("_v"), "customer_id"),
+    })
+    cols = {"_customer": F.when(F.col("_obj"), F.col("_customer"))}
     for name, kind, _lo, _hi, _default in preset.REQUEST_FIELDS:
-        k = field_kind(F.col("_v"), name)
-        present = F.col("_obj") & k.isNotNull() & (k != F.lit("VOID"))
-        val = numeric_field(F.col("_v"), name)
-        typed = val.isNotNull()
-        if kind == "int":
-            typed = typed & (val == F.floor(val))
+        t = F.col(f"_t_{name}")
+        present = F.col("_obj") & t.isNotNull()
+        typed = t.rlike(WHOLE_LITERAL if kind == "int" else DECIMAL_LITERAL)
         cols[f"_p_{name}"] = present
         cols[f"_ok_{name}"] = present & typed
-        cols[f"_x_{name}"] = F.when(F.col("_obj") & typed, val)
+        cols[f"_x_{name}"] = F.when(present & typed, t.try_cast("decimal(38,18)"))
     return staged.withColumns(cols)
 
 
