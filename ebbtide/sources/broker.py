@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.parse import UUID_PATTERN, is_single_json_value, string_field
+from ebbtide.sources.tables import computed_once
 
 RAW_COLUMNS = ["event_id", "customer_id", "event_type", "event_timestamp", "payload"]
 DELIVERY_ORDER = ["broker_ts", "log_partition", "log_offset"]
@@ -51,7 +52,7 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     staged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     ts_text = string_field(v, "timestamp")
-    return staged.select(
+    return computed_once(staged.select(
         *messages.columns,
         F.when(ok, F.lower(event_id)).alias("event_id"),
         F.when(ok, customer_id).alias("customer_id"),
@@ -59,7 +60,7 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, ts_text.try_cast("timestamp")).alias("event_time"),
         F.when(ok, F.col("_text")).alias("payload"),
         "reject_reason",
-    )
+    ))
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:

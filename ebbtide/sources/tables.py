@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,3 +26,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows and columns behind a generator boundary.
+
+    The optimizer pushes a filter below a projection by substituting the
+    projected expressions into the filter, so an expensive computed column
+    (a parsed payload, a list of validation errors) is evaluated twice. A
+    generator (``inline`` of a one-element array) stops that substitution.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
