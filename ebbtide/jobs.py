@@ -469,8 +469,18 @@ def local_model_path(spark) -> str:
 
 
 def production_model(spark, data_dir):
-    """Load the production model once; fall back to the local copy ('local')."""
-    return model_store.load_with_fallback(spark, lambda: _production(spark, data_dir), local_model_path(spark))
+    """Load the production model once; fall back to the local copy ('local').
+
+    After a successful load the local copy is written if none exists yet, so
+    a later registry outage has something to fall back on.
+    """
+    ens, label = model_store.load_with_fallback(spark, lambda: _production(spark, data_dir), local_model_path(spark))
+    path = local_model_path(spark)
+    if label != model_store.LOCAL_LABEL and not os.path.exists(os.path.join(path, "meta")):
+        registry = _t(spark, data_dir, "model_registry")
+        model_store.save_model(_t(spark, data_dir, "model_trees").filter(F.col("model_version") == ens.version),
+                               registry.filter(F.col("model_version") == ens.version), path, ens.version)
+    return ens, label
 
 
 def _decision_threshold(spark, data_dir, version):
@@ -687,6 +697,23 @@ def training_run(spark, data_dir, features=None, label=None):
     return result
 
 
+def _register_promoted(spark, data_dir, version: str) -> None:
+    """Store the registry with ``version`` as Production and the former
+    production version Archived."""
+    registry = _t(spark, data_dir, "model_registry")
+    names = model_feature_names(registry)
+    row = spark.createDataFrame(
+        [(version, "None", 0.0, preset.DECISION_THRESHOLD, names, "{}", None)],
+        "model_version string, stage string, base_score double, decision_threshold double, "
+        "feature_names array<string>, params string, artifact_uri string",
+    ).withColumn("registered_at", F.current_timestamp()).select(*registry.columns)
+    champion = production_version(registry)
+    gate = spark.createDataFrame([(version, champion, "promote_model")],
+                                 "challenger_version string, champion_version string, decision string")
+    metrics.promoted_registry(registry.unionByName(row), gate).write.mode("overwrite").parquet(
+        work_dir(spark, "model_registry"))
+
+
 def _next_version(registry: DataFrame) -> str:
     versions = [r[0] for r in registry.select("model_version").collect()]
     numbers = [int(v) for v in versions if str(v).isdigit()]
@@ -716,6 +743,8 @@ def retraining_report(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRES
                          F.lit(report_date).alias("report_date"))
     path = work_dir(spark, "retraining_report")
     out.write.mode("overwrite").parquet(path)
+    if decision == "promote_model":
+        _register_promoted(spark, data_dir, new["model_version"])
     log.warning("retraining report: new_auc=%s prod_auc=%s decision=%s", new_auc, prod_auc, decision)
     return spark.read.parquet(path)
 

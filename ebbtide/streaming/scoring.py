@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ebbtide import preset
 from ebbtide.operators import monitor
+from ebbtide.plans.scoring import prediction_messages
 
 
 def _availability(trigger):
@@ -25,11 +26,14 @@ def _availability(trigger):
 
 def start_prediction_sink(predictions: DataFrame, sink_path: str, counters_path: str, checkpoint: str,
                           trigger: dict | None = None, bounds: list[float] = preset.SCORE_BUCKETS):
-    """Write each micro-batch of predictions under ``sink_path/batch=<id>``
-    and its counters and histogram under ``counters_path/batch=<id>``."""
+    """Write each micro-batch of predictions under ``sink_path/batch=<id>``,
+    the same rows as (customer key, JSON value) messages beside it, and the
+    batch's counters and histogram under ``counters_path/batch=<id>``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         batch.write.mode("overwrite").parquet(os.path.join(sink_path, f"batch={batch_id}"))
+        prediction_messages(batch).write.mode("overwrite").parquet(
+            os.path.join(f"{sink_path}_messages", f"batch={batch_id}"))
         running_monitor(served_view(batch), bounds).write.mode("overwrite").parquet(
             os.path.join(counters_path, f"batch={batch_id}"))
         batch.unpersist()
