@@ -52,17 +52,17 @@ TIME_SLICES_SQL = (
     "UNION ALL SELECT event_id, 'baseline' AS slice FROM ftab "
     "WHERE event_timestamp BETWEEN TIMESTAMPTZ '2026-12-25 00:00:00+00' - INTERVAL 37 DAY "
     "AND TIMESTAMPTZ '2026-12-25 00:00:00+00' - INTERVAL 7 DAY")
-FEATURE_MATRIX_SQL = (
-    f"{_FEATURES} SELECT event_id, [" + ", ".join(
-        f"coalesce(CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END, 0.0)" for c in (
-            "tenure_months", "monthly_charges", "total_charges", "avg_monthly_usage_gb", "num_logins_last_30d",
-            "num_features_used", "last_login_days_ago", "num_support_calls_3m", "num_complaints_6m",
-            "avg_support_resolution_hours", "num_late_payments", "nps_score", "email_open_rate", "referrals_made",
-            "plan_encoded", "contract_encoded", "payment_encoded", "charges_per_tenure", "total_vs_expected_ratio",
-            "logins_per_feature", "is_dormant", "engagement_score", "support_distress_score", "calls_per_tenure",
-            "is_promoter", "is_detractor", "is_long_tenure", "risk_composite", "rolling_avg_logins_30d",
-            "rolling_avg_support_calls", "prev_monthly_charges", "charges_change_pct")
-    ) + "] AS features, churned::DOUBLE AS label FROM ftab")
+_MATRIX_FEATURES = "[" + ", ".join(
+    f"coalesce(CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END, 0.0)" for c in (
+        "tenure_months", "monthly_charges", "total_charges", "avg_monthly_usage_gb", "num_logins_last_30d",
+        "num_features_used", "last_login_days_ago", "num_support_calls_3m", "num_complaints_6m",
+        "avg_support_resolution_hours", "num_late_payments", "nps_score", "email_open_rate", "referrals_made",
+        "plan_encoded", "contract_encoded", "payment_encoded", "charges_per_tenure", "total_vs_expected_ratio",
+        "logins_per_feature", "is_dormant", "engagement_score", "support_distress_score", "calls_per_tenure",
+        "is_promoter", "is_detractor", "is_long_tenure", "risk_composite", "rolling_avg_logins_30d",
+        "rolling_avg_support_calls", "prev_monthly_charges", "charges_change_pct")
+) + "] AS features"
+FEATURE_MATRIX_SQL = f"{_FEATURES} SELECT event_id, {_MATRIX_FEATURES}, churned::DOUBLE AS label FROM ftab"
 
 _SLICED = (
     "sliced AS (SELECT 'recent' AS slice, * FROM ftab "
@@ -93,3 +93,24 @@ PSI_OWN_EDGES_SQL = (f"{_FEATURES}, {_SLICED}, {_OWN_EDGES}, {_SHARES}"
                      + _PSI.format(sum_expr=_PSI_SUM.format(empty="0.0")))
 PSI_BASELINE_EDGES_SQL = (f"{_FEATURES}, {_SLICED}, {_BASE_EDGES}, {_SHARES}"
                           + _PSI.format(sum_expr=_PSI_SUM.format(empty="NULL")))
+
+# h(event_id): the first 8 hex digits of md5('42:' || event_id) as an integer.
+_MATRIX = (f"{_FEATURES} SELECT event_id, {_MATRIX_FEATURES}, churned::DOUBLE AS label, "
+           "('0x' || substr(md5('42:' || event_id), 1, 8))::BIGINT AS h FROM ftab")
+SAMPLE_ROWS_SQL = f"SELECT event_id, features, label FROM ({_MATRIX}) ORDER BY h, event_id LIMIT 500"
+_SPLIT = (
+    f"SELECT event_id, label, h, CASE WHEN rk < ceil(0.2 * n) THEN 'test' "
+    "WHEN rk < ceil(0.2 * n) + ceil(0.25 * (n - ceil(0.2 * n))) THEN 'validation' ELSE 'train' END AS split "
+    f"FROM (SELECT *, row_number() OVER (PARTITION BY label ORDER BY h, event_id) - 1 AS rk, "
+    f"count(*) OVER (PARTITION BY label) AS n FROM ({_MATRIX}))"
+)
+STRATIFIED_SPLIT_SQL = f"SELECT event_id, label, split FROM ({_SPLIT})"
+SPLIT_PROFILE_SQL = (
+    f"WITH s AS ({_SPLIT}), p AS (SELECT split, count(*)::BIGINT AS rows, count_if(label = 1)::BIGINT AS positives "
+    "FROM s GROUP BY split UNION ALL SELECT 'all', count(*)::BIGINT, count_if(label = 1)::BIGINT FROM s) "
+    "SELECT split, rows, positives, CASE WHEN rows > 0 THEN positives / rows::DOUBLE END AS churn_rate FROM p"
+)
+STRATIFIED_FOLDS_SQL = (
+    f"SELECT event_id, label, ((row_number() OVER (PARTITION BY label ORDER BY h, event_id) - 1) % 5)::INTEGER "
+    f"AS fold FROM ({_SPLIT}) WHERE split = 'train'"
+)

@@ -61,3 +61,14 @@ def test_standardize_train_moments(spark, sf_dir):
     for i in range(32):
         assert stats[f"m{i}"] == pytest.approx(0.0, abs=1e-9)
         assert stats[f"s{i}"] == pytest.approx(1.0, abs=1e-9) or stats[f"s{i}"] == pytest.approx(0.0, abs=1e-12)
+
+
+@pytest.mark.parametrize("name,sql_name", [("sample_rows", "SAMPLE_ROWS_SQL"), ("stratified_split", "STRATIFIED_SPLIT_SQL"),
+                                           ("split_profile", "SPLIT_PROFILE_SQL"),
+                                           ("stratified_folds", "STRATIFIED_FOLDS_SQL")])
+def test_matches_sql(spark, sf_dir, duck, name, sql_name):
+    from ebbtide.plans import oracle_sql as o
+
+    from compare import assert_same_rows
+
+    assert_same_rows(getattr(jobs, name)(spark, sf_dir), duck.execute(getattr(o, sql_name)).df())
