@@ -13,7 +13,6 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ebbtide import preset
@@ -26,7 +25,7 @@ from ebbtide.sources import broker
 from ebbtide.streaming import ingest as stream_ingest_mod
 from ebbtide.streaming import scoring as stream_scoring
 from ebbtide.session import ensure_utc, shared_base, work_dir
-from ebbtide.sources.tables import read_table, spread
+from ebbtide.sources.tables import read_if_exists, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -390,10 +389,9 @@ def append_messages(spark, data_dir, table_path: str, quarantine_path: str) -> D
     stored = _t(spark, data_dir, "raw_events")
     decoded = broker.decode_events(_t(spark, data_dir, "event_messages"))
     ids = stored.select("event_id")
-    try:
-        ids = ids.unionByName(spark.read.parquet(table_path).select("event_id"))
-    except AnalysisException:
-        pass
+    appended = read_if_exists(spark, table_path)
+    if appended is not None:
+        ids = ids.unionByName(appended.select("event_id"))
     broker.append_batch(decoded, ids, table_path, quarantine_path)
     return spark.read.parquet(table_path)
 
@@ -419,9 +417,10 @@ def stream_ingest(spark, data_dir):
         stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "event_messages.parquet")
         q = stream_ingest_mod.start_ingest(stream, table, checkpoint, quarantine, stored_ids)
         q.awaitTermination()
-    if not os.path.exists(table.removeprefix("file:")):
+    written = read_if_exists(spark, table)
+    if written is None:
         return spark.createDataFrame([], _raw_rows(_t(spark, data_dir, "raw_events")).schema)
-    return _raw_rows(spark.read.parquet(table))
+    return _raw_rows(written)
 
 
 def stream_dedup(spark, data_dir):
@@ -476,7 +475,7 @@ def production_model(spark, data_dir):
     """
     ens, label = model_store.load_with_fallback(spark, lambda: _production(spark, data_dir), local_model_path(spark))
     path = local_model_path(spark)
-    if label != model_store.LOCAL_LABEL and not os.path.exists(os.path.join(path, "meta")):
+    if label != model_store.LOCAL_LABEL and read_if_exists(spark, os.path.join(path, "meta")) is None:
         registry = _t(spark, data_dir, "model_registry")
         model_store.save_model(_t(spark, data_dir, "model_trees").filter(F.col("model_version") == ens.version),
                                registry.filter(F.col("model_version") == ens.version), path, ens.version)

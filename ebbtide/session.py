@@ -84,7 +84,12 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_base(spark), f"pylib-{uuid.uuid4().hex[:12]}")
+    base = shared_base(spark)
+    # The archive is built by this (driver) process and served to executors
+    # by Spark itself; a remote shared store is not writable with zipfile, so
+    # the driver's own scratch space is used then.
+    parent = tempfile.gettempdir() if "://" in base else base
+    target = os.path.join(parent, f"pylib-{uuid.uuid4().hex[:12]}")
     os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "ebbtide.zip")
     with zipfile.ZipFile(archive, "w") as zf:

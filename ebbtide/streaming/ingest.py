@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ebbtide.sources import broker
+from ebbtide.sources.tables import read_if_exists
 
 # Deduplication state of unbounded key sets lives in RocksDB on executor disk,
 # not on the JVM heap.
@@ -57,10 +57,8 @@ def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, quarantine
 
 
 def _existing_ids(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_path).select("event_id")
-    except AnalysisException:  # the table does not exist before its first append
-        return None
+    table = read_if_exists(spark, table_path)
+    return None if table is None else table.select("event_id")
 
 
 def start_dedup(stream: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None):
