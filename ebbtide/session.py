@@ -42,12 +42,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_base(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (a local scratch folder is set
     for single-machine sessions that have none)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
         # A single-machine session has no shared storage to lose.
         base = set_checkpoint_dir_if_unset(spark, tempfile.mkdtemp(prefix="ebbtide-"))
+    if not sc.getCheckpointDir():
+        # The setting was made after the context started: apply it for checkpoint().
+        sc.setCheckpointDir(base)
     return str(base).removeprefix("file:")
 
 
@@ -64,10 +68,11 @@ def set_checkpoint_dir_if_unset(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` where none is set."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        # ``spark.checkpoint.dir`` is fixed at start-up; set the context's
+        # checkpoint folder instead.
         base = fallback
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-    return base
+    return str(base)
 
 
 _SHIPPED: set = set()
