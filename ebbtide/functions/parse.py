@@ -82,19 +82,6 @@ def field_text(variant: Column, field: str) -> Column:
     return F.try_variant_get(variant, f"$.{field}", "string")
 
 
-def is_number_kind(kind: Column) -> Column:
-    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-
-
-def numeric_field(variant: Column, field: str) -> Column:
-    """A field that is a JSON number or a string holding a decimal literal, as
-    decimal(38,18); anything else (booleans, other text, lists, null) is NULL."""
-    kind = field_kind(variant, field)
-    text = field_text(variant, field)
-    ok = is_number_kind(kind) | ((kind == F.lit("STRING")) & text.rlike(DECIMAL_LITERAL))
-    return F.when(ok, text.try_cast("decimal(38,18)"))
-
-
 def string_field(variant: Column, field: str) -> Column:
     """A field's value when it is a JSON string, else NULL."""
     return F.when(field_kind(variant, field) == F.lit("STRING"), field_text(variant, field))

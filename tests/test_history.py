@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from ebbtide.operators.history import add_history_features
 from ebbtide.plans.features import build_features
