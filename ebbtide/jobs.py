@@ -141,7 +141,7 @@ def drift_check(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRESHOLD):
     stored = feature_build(spark, data_dir)
     result = drift.drift_flags(drift.psi(drift.time_slices(stored, as_of), edges="own"), threshold)
     path = work_dir(spark, "drift_results")
-    result.write.mode("overwrite").parquet(path)
+    result.write.mode("errorifexists").parquet(path)
     published = spark.read.parquet(path)
     drifted = [r["feature"] for r in published.filter("drifted").select("feature").collect()]
     if drifted:
@@ -201,9 +201,9 @@ def promotion_gate(spark, data_dir, challenger=CHALLENGER_VERSION):
     registry = _t(spark, data_dir, "model_registry")
     gate = metrics.promotion_gate(_t(spark, data_dir, "eval_scores"), registry, challenger)
     path = work_dir(spark, "gate")
-    gate.write.mode("overwrite").parquet(path)
+    gate.write.mode("errorifexists").parquet(path)
     gate = spark.read.parquet(path)
-    metrics.promoted_registry(registry, gate).write.mode("overwrite").parquet(work_dir(spark, "model_registry"))
+    metrics.promoted_registry(registry, gate).write.mode("errorifexists").parquet(work_dir(spark, "model_registry"))
     return gate
 
 
@@ -342,7 +342,7 @@ def top_features(spark, data_dir, k=10):
 def export_importance(importance: DataFrame, path: str) -> DataFrame:
     """Write one CSV file (header feature,mean_abs_shap) in rank order."""
     ranked = trees.ranked_importance(importance)
-    ranked.orderBy("rank").select("feature", "mean_abs_shap").coalesce(1).write.mode("overwrite") \
+    ranked.orderBy("rank").select("feature", "mean_abs_shap").coalesce(1).write.mode("errorifexists") \
         .option("header", True).csv(path)
     return ranked
 
@@ -475,7 +475,8 @@ def production_model(spark, data_dir):
     """
     ens, label = model_store.load_with_fallback(spark, lambda: _production(spark, data_dir), local_model_path(spark))
     path = local_model_path(spark)
-    if label != model_store.LOCAL_LABEL and read_if_exists(spark, os.path.join(path, "meta")) is None:
+    absent = all(read_if_exists(spark, os.path.join(path, part)) is None for part in ("meta", "nodes"))
+    if label != model_store.LOCAL_LABEL and absent:
         registry = _t(spark, data_dir, "model_registry")
         model_store.save_model(_t(spark, data_dir, "model_trees").filter(F.col("model_version") == ens.version),
                                registry.filter(F.col("model_version") == ens.version), path, ens.version)
@@ -499,7 +500,7 @@ def publish_predictions(spark, data_dir, topic_path=None):
     Kafka topic with ``publish_to_kafka``)."""
     messages = scoring.prediction_messages(batch_score(spark, data_dir))
     path = topic_path or work_dir(spark, "predictions_topic")
-    messages.write.mode("overwrite").parquet(path)
+    messages.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -677,8 +678,8 @@ def training_run(spark, data_dir, features=None, label=None):
     run_dir = work_dir(spark, f"run-{label}")
     training.persist_to(cv, os.path.join(run_dir, "cv_folds"))
     cv.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"), F.avg("f1").alias("mean_f1"),
-           F.stddev_pop("f1").alias("std_f1")).write.mode("overwrite").parquet(os.path.join(run_dir, "cv_summary"))
-    trials.write.mode("overwrite").parquet(os.path.join(run_dir, "params"))
+           F.stddev_pop("f1").alias("std_f1")).write.mode("errorifexists").parquet(os.path.join(run_dir, "cv_summary"))
+    trials.write.mode("errorifexists").parquet(os.path.join(run_dir, "params"))
     final = training.boosted_trees(over.withColumnRenamed("row_id", "event_id"), validation, params, names,
                                    os.path.join(run_dir, "spark_model"), label=label, round_budget=ROUND_BUDGET)
     ens = final["ensemble"]
@@ -692,7 +693,7 @@ def training_run(spark, data_dir, features=None, label=None):
     sample = sampling.sample_rows(split.filter(F.col("split") == "validation"))
     importance = trees.global_importance(trees.explain(sample, ens), names)
     export_importance(importance, os.path.join(run_dir, "feature_importance"))
-    sampling.sample_rows(split, 5).write.mode("overwrite").parquet(os.path.join(run_dir, "input_example"))
+    sampling.sample_rows(split, 5).write.mode("errorifexists").parquet(os.path.join(run_dir, "input_example"))
     return result
 
 
@@ -709,7 +710,7 @@ def _register_promoted(spark, data_dir, version: str) -> None:
     champion = production_version(registry)
     gate = spark.createDataFrame([(version, champion, "promote_model")],
                                  "challenger_version string, champion_version string, decision string")
-    metrics.promoted_registry(registry.unionByName(row), gate).write.mode("overwrite").parquet(
+    metrics.promoted_registry(registry.unionByName(row), gate).write.mode("errorifexists").parquet(
         work_dir(spark, "model_registry"))
 
 
@@ -741,7 +742,7 @@ def retraining_report(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRES
                          F.lit(prod_auc).alias("prod_auc"), F.lit(decision).alias("decision"),
                          F.lit(report_date).alias("report_date"))
     path = work_dir(spark, "retraining_report")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     if decision == "promote_model":
         _register_promoted(spark, data_dir, new["model_version"])
     log.warning("retraining report: new_auc=%s prod_auc=%s decision=%s", new_auc, prod_auc, decision)

@@ -130,15 +130,14 @@ def customer_bucket(buckets: int = CUSTOMER_BUCKETS):
 
 
 def write_feature_table(features: DataFrame, path: str, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
-    """Replace the stored feature table at ``path`` and report its profile.
-
-    The profile is computed from the written files in one aggregate, so the
-    plan runs once.
+    """Store the feature table at ``path`` -- a new folder, so every run
+    publishes a complete fresh table and never deletes an earlier one -- and
+    report its profile, computed from the written files in one aggregate.
     """
     # Rebalance on the bucket so each task writes few bucket folders (AQE
     # splits large buckets), instead of every task writing every bucket.
     (features.withColumn(BUCKET, customer_bucket(buckets)).hint("rebalance", BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+     .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
     stored = read_feature_table(features.sparkSession, path)
     prof = dataset_profile(stored).first()
     log.warning("feature table written: rows=%s churn_rate=%s", prof["rows"], prof["churn_rate"])

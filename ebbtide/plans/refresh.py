@@ -28,6 +28,9 @@ def refresh_feature_table(raw_all: DataFrame, added: DataFrame, table_path: str,
     """Merge recomputed rows of affected customers into the bucketed table.
 
     raw_all: every raw row including the added ones; added: rows just appended.
+    The staging folder must be new. Only the bucket folders of the stored
+    table that hold affected customers are replaced -- that replacement is
+    the refresh itself; other buckets are left as they are.
     """
     spark = raw_all.sparkSession
     affected, recomputed = recompute_affected(raw_all, added)
@@ -36,7 +39,7 @@ def refresh_feature_table(raw_all: DataFrame, added: DataFrame, table_path: str,
     kept = (stored.join(touched, BUCKET, "left_semi")
             .join(affected, "customer_id", "left_anti").select(*FEATURE_TABLE_COLUMNS, BUCKET))
     fresh = recomputed.withColumn(BUCKET, customer_bucket(buckets))
-    kept.unionByName(fresh).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
+    kept.unionByName(fresh).hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging_path)
     (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table_path))
     return spark.read.parquet(table_path).select(*FEATURE_TABLE_COLUMNS)
