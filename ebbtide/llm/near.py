@@ -111,8 +111,8 @@ def _agreeing(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFram
             .filter(agree("high_signature", "low_signature")).select("high", "low"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets reach the threshold."""
+def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles): the full sets of the documents ``ids``, packed."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,42 +122,41 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                     [part.column(0), pa.array([shingle_set(t.as_py(), words).tobytes() for t in part.column(1)], pa.binary())],
                     ["doc_id", "shingles"])
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.join(ids.toDF("_id"), F.col("doc_id") == F.col("_id"), "left_semi").mapInArrow(sets, "doc_id long, shingles binary")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets reach the threshold."""
+
     @F.pandas_udf("boolean")
     def similar(a, b):
         import pandas as pd
 
         out = []
         for x, y in zip(a, b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.concatenate((x, y))
+            both = np.concatenate((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)))
             both.sort()
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             out.append(100 * shared >= percent * (len(both) - shared))
         return pd.Series(out, dtype=bool)
 
-    ids = pairs.select(F.explode(F.array("high", "low")).alias("_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stored(texts.join(ids, texts.doc_id == ids._id, "left_semi")
-                   .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
-    return (pairs.join(found.toDF("high", "high_set"), "high").join(found.toDF("low", "low_set"), "low")
+    return (pairs.join(sets.toDF("high", "high_set"), "high").join(sets.toDF("low", "low_set"), "low")
             .filter(similar("high_set", "low_set")).select("high", "low"))
 
 
-def _own_shingles(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Per document: how many of its shingles occur in none of the others."""
+def _own_shingles(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """Per document of ``ids``: how many of its shingles none of the others has."""
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                found = shingle_set(text.as_py(), words)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(np.full(len(found), doc_id.as_py(), np.int64))], ["shingle", "doc_id"])
+            for doc_id, packed in zip(batch.column(0), batch.column(1)):
+                found = np.frombuffer(packed.as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), doc_id.as_py(), np.int64))], ["shingle", "doc_id"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = (texts.join(ids.toDF("_id"), texts.doc_id == F.col("_id"), "left_semi")
-            .mapInArrow(exploded, "shingle long, doc_id long"))
-    return (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
-           .groupBy("doc_id").agg(F.count("*").alias("own")))
+    return (sets.join(ids, "doc_id", "left_semi").select("doc_id", "shingles").mapInArrow(exploded, "shingle long, doc_id long")
+            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
+            .groupBy("doc_id").agg(F.count("*").alias("own")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -183,7 +182,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .select("band", (-F.col("top.minus_id")).alias("hub")))
     spokes = (buckets.join(hubs, "band").filter("doc_id <> hub")
               .select(F.greatest("doc_id", "hub").alias("high"), F.least("doc_id", "hub").alias("low")).distinct())
-    links = stored(_confirmed(stored(_agreeing(spokes, signatures, percent), "pairs"), docs, words, percent), "links")
+    # One pass over the texts gives the sets that all later steps need.
+    sets = stored(_shingle_sets(docs, buckets.select("doc_id").distinct(), words), "shingle-sets")
+    links = stored(_confirmed(stored(_agreeing(spokes, signatures, percent), "pairs"), sets, percent), "links")
     groups = stored(components(links), "components")
 
     # Buckets that still hold several components.
@@ -191,19 +192,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     mixed = (placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.min("n_shingles").alias("fewest"))
              .filter("a < b").select("band", "fewest"))
     rest = stored(placed.join(mixed, "band"), "mixed-buckets")
-    own = stored(_own_shingles(docs, rest.select("doc_id").distinct(), words), "own-shingles")
+    own = stored(_own_shingles(sets, rest.select("doc_id").distinct()), "own-shingles")
     # Similarity s needs s / (1 + s) of both sizes together as common shingles,
     # and no more can be common than the shingles that others have as well.
     need = percent / (100 + percent)
     rest = stored(
         rest.join(own, "doc_id", "left").withColumn("usable", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
         .filter(F.col("usable") >= F.lit(need) * (F.col("n_shingles") + F.col("fewest")) - 1e-6)
-        .select("band", "doc_id", "component", "n_shingles", "usable"), "open-members")
+        .join(leaders.select("doc_id", "bands"), "doc_id")
+        .select("band", "doc_id", "component", "n_shingles", "usable", "bands"), "open-members")
     a, b = rest.alias("a"), rest.alias("b")
     across = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
-                     & (F.least("a.usable", "b.usable") >= F.lit(need) * (F.col("a.n_shingles") + F.col("b.n_shingles")) - 1e-6))
+                     & (F.least("a.usable", "b.usable") >= F.lit(need) * (F.col("a.n_shingles") + F.col("b.n_shingles")) - 1e-6)
+                     # Of all buckets that two documents share, one brings the pair.
+                     & (F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")))
               .select(F.greatest("a.doc_id", "b.doc_id").alias("high"), F.least("a.doc_id", "b.doc_id").alias("low")).distinct())
-    more = _confirmed(stored(_agreeing(across, signatures, percent), "pairs"), docs, words, percent)
+    more = _confirmed(stored(_agreeing(across, signatures, percent), "pairs"), sets, percent)
     groups = stored(components(links.union(more)), "components")
 
     found = classes.join(groups.toDF("class_id", "component"), "class_id", "left").select(

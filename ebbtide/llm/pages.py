@@ -145,18 +145,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     an empty line."""
     ship_package(pages.sparkSession)
 
-    def parsed(batches):
-        for batch in batches:
-            found = [Lines(html.as_py() or "").lines for html in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array([[t for t, _ in x] for x in found], pa.list_(pa.string())),
-                 pa.array([[m for _, m in x] for x in found], pa.list_(pa.bool_()))], ["page_id", "url", "lines", "marked"])
-
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
-                for page_id, url, host, lines, marked in zip(*(batch.column(n) for n in ("page_id", "url", "host", "lines", "marked"))):
-                    yield page_id.as_py(), url.as_py(), host.as_py(), list(zip(lines.as_py(), marked.as_py()))
+                for page_id, url, html, host in zip(*batch.columns[:4]):
+                    yield page_id.as_py(), url.as_py(), host.as_py(), Lines(html.as_py() or "").lines
 
         def record(out):
             columns = zip(*out) if out else ([], [], [])
@@ -177,9 +170,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     address = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 0)
     host = F.lower(F.regexp_extract(address, r"//([^/?#]*)", 1))
     path = F.regexp_extract(address, r"//[^/?#]*(.*)", 1)
-    return (pages.select(F.col("page_id").cast("long"), "url", "html")
-            .mapInArrow(parsed, "page_id long, url string, lines array<string>, marked array<boolean>")
-            .select("*", host.alias("host"), path.alias("path"))
+    return (pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"), path.alias("path"))
             .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
             .mapInArrow(compared, "page_id long, url string, text string"))
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW_BYTES = 16
@@ -96,10 +96,8 @@ def reshard(docs: DataFrame, old_shard, shards: int, path: str, blocks_per_shard
         plan.append((r[0], r[1], j, begin[j]))
         begin[j] += r[3]
     moves = spark.createDataFrame(plan, "old_shard int, _block long, shard int, begin long")
-    from pyspark.sql import Window
-
     order = Window.partitionBy("old_shard", "_block").orderBy("doc_id", F.xxhash64("text"))
     slot = F.col("begin") + F.row_number().over(order) - 1
-    (rows.join(F.broadcast(moves), ["old_shard", "_block"]).withColumn("slot", slot.cast("long"))
-     .drop("begin", "_block").write.partitionBy("shard").parquet(path))
-    return spark.read.parquet(path)
+    placed_rows = (rows.join(F.broadcast(moves), ["old_shard", "_block"]).withColumn("slot", slot.cast("long")).drop("begin", "_block"))
+    placed_rows.write.partitionBy("shard").parquet(path)
+    return spark.read.schema(placed_rows.schema).parquet(path)
