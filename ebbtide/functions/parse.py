@@ -9,20 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ebbtide import preset
 
 # A decimal literal: optional minus, digits, optional fraction.
-DECIMAL_LITERAL = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_LITERAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A UUID in 8-4-4-4-12 hex digits, any case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+# How ``json_tuple`` writes very large and very small JSON numbers.
+EXPONENT_NUMBER = r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+\z"
+
 
 def decimal_text_to_double(text: Column) -> Column:
     """Text holding a decimal literal -> double; anything else -> NULL."""
     return F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
 
 
+def number_text(text: Column, document: Column) -> Column:
+    """A field read by ``json_tuple`` with numbers in plain digits.
+
+    ``json_tuple`` writes 10000000.0 as 1.0E7. A string with such a text is no
+    decimal literal and stays as it is: strings stand in quotes in the document.
+    """
+    exponent = text.contains("E") & text.rlike(EXPONENT_NUMBER)
+    return F.when(exponent & ~document.contains(F.concat(F.lit('"'), text, F.lit('"'))), F.format_string("%.20f", text.try_cast("double"))).otherwise(text)
+
 
 def decimal_text_to_int(text: Column) -> Column:
     """Text holding a decimal literal -> int truncated toward zero (the digits
@@ -31,11 +42,6 @@ def decimal_text_to_int(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_LITERAL), F.substring_index(text, ".", 1).try_cast("int"))
 
 
-def text_struct_schema(names: list[str]) -> T.StructType:
-    """Every named field read as text: strings unquoted, other values as JSON text."""
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
-
-
 def typed_attributes(parsed: Column) -> list[Column]:
     """The 21 snapshot attributes with their types, from an all-text struct
     column (select the parsed struct as its own column first, so the parse
@@ -52,12 +58,15 @@ def typed_attributes(parsed: Column) -> list[Column]:
     return out
 
 
+_MARKER = "end of the only value"
+
+
 def is_single_json_value(text: Column, variant: Column) -> Column:
     """True when ``text`` holds exactly one JSON value and nothing after it.
 
     ``try_parse_json`` tolerates trailing tokens, so the text is also read as
-    the only element of an array, and its last visible character must close
-    the value it parsed to.
+    the first element of an array whose second and last one is a marker, and
+    its last visible character must close the value it parsed to.
     """
     trimmed = F.rtrim(F.regexp_replace(text, r"[\s]+$", ""))
     last = F.substring(trimmed, -1, 1)
@@ -68,7 +77,8 @@ def is_single_json_value(text: Column, variant: Column) -> Column:
         .when(kind == F.lit("STRING"), last == F.lit('"'))
         .otherwise(last.rlike(r"[0-9a-zA-Z]"))
     )
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
+    one = (F.json_array_length(marked) == 2) & (F.get_json_object(marked, "$[1]") == _MARKER)
     return variant.isNotNull() & F.coalesce(one, F.lit(False)) & F.coalesce(closes, F.lit(False))
 
 

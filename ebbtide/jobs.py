@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -463,35 +464,37 @@ def serving_features(spark, data_dir):
 
 
 def local_model_path(spark) -> str:
-    """Where the fallback copy of the production model is kept."""
+    """Where the fallback copies of production models are kept."""
     return os.path.join(shared_base(spark), "models", "local")
 
 
 def production_model(spark, data_dir):
-    """Load the production model once; fall back to the local copy ('local').
-
-    After a successful load the local copy is written if none exists yet, so
-    a later registry outage has something to fall back on.
-    """
-    ens, label = model_store.load_with_fallback(spark, lambda: _production(spark, data_dir), local_model_path(spark))
-    path = local_model_path(spark)
-    absent = all(read_if_exists(spark, os.path.join(path, part)) is None for part in ("meta", "nodes"))
-    if label != model_store.LOCAL_LABEL and absent:
+    """Load the production model once; fall back to the newest local copy,
+    labelled 'local'. A copy is written whenever the production version is not
+    the one copied last."""
+    copies = local_model_path(spark)
+    newest = model_store.newest_copy(spark, copies)
+    ens, label = model_store.load_with_fallback(spark, lambda: _production(spark, data_dir),
+                                                newest["folder"] if newest else copies)
+    if label != model_store.LOCAL_LABEL and (newest is None or newest["model_version"] != ens.version):
         registry = _t(spark, data_dir, "model_registry")
         model_store.save_model(_t(spark, data_dir, "model_trees").filter(F.col("model_version") == ens.version),
-                               registry.filter(F.col("model_version") == ens.version), path, ens.version)
+                               registry.filter(F.col("model_version") == ens.version),
+                               os.path.join(copies, uuid.uuid4().hex[:12]), ens.version)
     return ens, label
 
 
-def _decision_threshold(spark, data_dir, version):
-    row = _t(spark, data_dir, "model_registry").filter(F.col("model_version") == version).first()
-    return float(row["decision_threshold"]) if row else preset.DECISION_THRESHOLD
+def _decision_threshold(spark, version):
+    """The threshold stored with the model's copy."""
+    newest = model_store.newest_copy(spark, local_model_path(spark))
+    same = newest is not None and newest["model_version"] == version and newest["decision_threshold"] is not None
+    return float(newest["decision_threshold"]) if same else preset.DECISION_THRESHOLD
 
 
 def batch_score(spark, data_dir):
     """One prediction (with top risk factors) or one error per scoring request."""
     ens, label = production_model(spark, data_dir)
-    thr = _decision_threshold(spark, data_dir, ens.version)
+    thr = _decision_threshold(spark, ens.version)
     return scoring.batch_score(_t(spark, data_dir, "scoring_requests"), ens, label, thr)
 
 
@@ -537,7 +540,7 @@ def stream_score(spark, data_dir):
     """Score the request table read as a stream, keep running counters, and
     return every prediction written."""
     ens, label = production_model(spark, data_dir)
-    thr = _decision_threshold(spark, data_dir, ens.version)
+    thr = _decision_threshold(spark, ens.version)
     schema = _t(spark, data_dir, "scoring_requests").schema
     sink, ckpt = work_dir(spark, "prediction_stream"), work_dir(spark, "prediction_checkpoint")
     mon = work_dir(spark, "prediction_counters")
@@ -560,21 +563,8 @@ def stream_monitor(spark, data_dir):
 
 # ---------------------------------------------------------------- training
 
-# Boosting rounds allowed per fit in the registered queries, so a 50-trial
-# search finishes in minutes on one machine; ``None`` removes the cap.
-ROUND_BUDGET = 20
-
-
-# Persisted training inputs and search results, reused by later jobs of the
-# same application on the same data folder.
-_PERSISTED: dict = {}
-
-
 def _training_inputs(spark, data_dir, features=None):
-    """Persisted split rows and oversampled training rows, plus feature names."""
-    key = ("inputs", data_dir, id(spark))
-    if features is None and key in _PERSISTED:
-        return _PERSISTED[key]
+    """Stored split rows and oversampled training rows, plus feature names."""
     names = model_feature_names(_t(spark, data_dir, "model_registry"))
     feats = features if features is not None else feature_table(spark, data_dir)
     split = training.persist_to(sampling.stratified_split(sampling.feature_matrix(feats, names)),
@@ -582,10 +572,7 @@ def _training_inputs(spark, data_dir, features=None):
     train = split.filter(F.col("split") == "train")
     validation = split.filter(F.col("split") == "validation")
     oversampled = training.persist_to(smote_op.smote(train), work_dir(spark, "smote"))
-    out = (names, split, train, validation, oversampled)
-    if features is None:
-        _PERSISTED[key] = out
-    return out
+    return names, split, train, validation, oversampled
 
 
 def smote(spark, data_dir):
@@ -616,16 +603,10 @@ def forest_baseline(spark, data_dir):
 
 
 def _search(spark, data_dir, inputs=None, trials=preset.SEARCH_TRIALS):
-    inputs = inputs or _training_inputs(spark, data_dir)
-    key = ("search", id(inputs[1]), trials)
-    if key in _PERSISTED:
-        return _PERSISTED[key]
-    names, split, train, validation, over = inputs
+    names, split, train, validation, over = inputs or _training_inputs(spark, data_dir)
     table = training.param_search(over.withColumnRenamed("row_id", "event_id"), validation, names,
-                                  work_dir(spark, "search"), trials=trials, round_budget=ROUND_BUDGET)
-    out = training.persist_to(table, work_dir(spark, "trials"))
-    _PERSISTED[key] = out
-    return out
+                                  work_dir(spark, "search"), trials=trials)
+    return training.persist_to(table, work_dir(spark, "trials"))
 
 
 def param_search(spark, data_dir):
@@ -643,7 +624,7 @@ def boosted_trees(spark, data_dir, params=None):
     names, split, train, validation, over = _training_inputs(spark, data_dir)
     params = params or DEFAULT_PARAMS
     res = training.boosted_trees(over.withColumnRenamed("row_id", "event_id"), validation, params, names,
-                                 work_dir(spark, "gbt"), round_budget=ROUND_BUDGET)
+                                 work_dir(spark, "gbt"))
     return spark.createDataFrame([(res["rounds"], res["val_auc"], res["val_logloss"])],
                                  "rounds int, val_auc double, val_logloss double")
 
@@ -660,7 +641,7 @@ def cross_validate(spark, data_dir, params=None, inputs=None):
     params = params or training.best_params(_search(spark, data_dir, (names, split, train, validation, over)))
     folds = sampling.stratified_folds(train)
     return training.cross_validate(folds.select("event_id", "features", "label", "fold"), params, names,
-                                   work_dir(spark, "cv"), round_budget=ROUND_BUDGET)
+                                   work_dir(spark, "cv"))
 
 
 def training_run(spark, data_dir, features=None, label=None):
@@ -681,7 +662,7 @@ def training_run(spark, data_dir, features=None, label=None):
            F.stddev_pop("f1").alias("std_f1")).write.mode("errorifexists").parquet(os.path.join(run_dir, "cv_summary"))
     trials.write.mode("errorifexists").parquet(os.path.join(run_dir, "params"))
     final = training.boosted_trees(over.withColumnRenamed("row_id", "event_id"), validation, params, names,
-                                   os.path.join(run_dir, "spark_model"), label=label, round_budget=ROUND_BUDGET)
+                                   os.path.join(run_dir, "spark_model"), label=label)
     ens = final["ensemble"]
     test = split.filter(F.col("split") == "test")
     scored = training.score_with(ens, test).select(F.lit(label).alias("model_version"), "score",
@@ -760,7 +741,7 @@ def customer_risk_scores(spark, data_dir):
     """Score every customer's latest snapshot with the production model:
     probability, decision, tier and top risk factors, one row per customer."""
     ens, label = production_model(spark, data_dir)
-    thr = _decision_threshold(spark, data_dir, ens.version)
+    thr = _decision_threshold(spark, ens.version)
     latest = fp.latest_snapshots(feature_table(spark, data_dir))
     m = sampling.feature_matrix(latest, ens.feature_names).join(latest.select("event_id", "customer_id",
                                                                               "event_timestamp"), "event_id")

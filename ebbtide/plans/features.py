@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ebbtide import preset
 from ebbtide.functions import features as fx
-from ebbtide.functions.parse import typed_attributes
+from ebbtide.functions.parse import number_text, typed_attributes
 from ebbtide.operators.history import add_history_features
+from ebbtide.sources.tables import computed_once
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +35,10 @@ def flatten_payload(raw: DataFrame, payload: str = "payload") -> DataFrame:
     # also keeps row filters on the attributes (cleaning) from being pushed
     # below the parse and re-parsing the payload once per filtered field.
     names = preset.FLAT_ATTRIBUTE_ORDER
-    parsed = raw.select(*ENVELOPE, F.json_tuple(F.col(payload), *names).alias(*names))
-    as_struct = F.struct(*[F.col(n) for n in names])
-    return parsed.select(*ENVELOPE, as_struct.alias("_s")).select(*ENVELOPE, *typed_attributes(F.col("_s")))
+    parsed = raw.select(*ENVELOPE, F.col(payload).alias("_payload"), F.json_tuple(F.col(payload), *names).alias(*names))
+    plain = computed_once(parsed.select(*ENVELOPE, *[
+        F.col(n) if n in preset.TEXT_ATTRIBUTES else number_text(F.col(n), F.col("_payload")).alias(n) for n in names]))
+    return plain.select(*ENVELOPE, F.struct(*names).alias("_s")).select(*ENVELOPE, *typed_attributes(F.col("_s")))
 
 
 def add_snapshot_features(flat: DataFrame) -> DataFrame:

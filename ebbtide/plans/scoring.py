@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ebbtide import preset
 from ebbtide.functions import features as fx
-from ebbtide.functions.parse import DECIMAL_LITERAL, string_field
+from ebbtide.functions.parse import DECIMAL_LITERAL, is_single_json_value, number_text, string_field
 from ebbtide.operators import trees
 from ebbtide.session import ship_package
 
@@ -28,7 +28,7 @@ def _trim_blanks(c: Column) -> Column:
 
 
 # A whole decimal literal: integer fields accept 12 and 12.0, not 12.5.
-WHOLE_LITERAL = r"^-?[0-9]+(\.0+)?$"
+WHOLE_LITERAL = r"^-?[0-9]+(\.0+)?\z"
 
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
@@ -44,7 +44,9 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     texts = requests.select("*", F.json_tuple(F.col(body), *names).alias(*[f"_t_{n}" for n in names]))
     v = F.try_parse_json(F.col(body))
     staged = texts.withColumn("_v", v).withColumns({
-        "_obj": F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)),
+        "_obj": F.coalesce(is_single_json_value(F.col(body), F.col("_v"))
+                           & F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)),
+        **{f"_t_{n}": number_text(F.col(f"_t_{n}"), F.col(body)) for n in names},
         "_customer": string_field(F.col("_v"), "customer_id"),
     })
     cols = {"_customer": F.when(F.col("_obj"), F.col("_customer"))}
@@ -64,7 +66,8 @@ def _in_range(x: Column, lo, hi) -> Column:
         cond = cond & (x >= F.lit(lo))
     if hi is not None:
         cond = cond & (x <= F.lit(hi))
-    return cond
+    # A number too large to compare is out of range.
+    return F.coalesce(cond, F.lit(False))
 
 
 def error_list(parsed: DataFrame) -> Column:

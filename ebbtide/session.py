@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # Settings every job expects: UTC timestamps and adaptive execution.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,8 +36,10 @@ def build_session(master: str = "local[*]", app: str = "ebbtide",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Timestamps in payload text carry no zone and mean UTC."""
+    """The settings that payload text needs: times carry no zone and mean UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # JSON allows a key to be repeated; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_base(spark: SparkSession) -> str:

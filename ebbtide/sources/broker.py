@@ -57,7 +57,8 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, F.lower(event_id)).alias("event_id"),
         F.when(ok, customer_id).alias("customer_id"),
         F.when(ok, string_field(v, "event_type")).alias("event_type"),
-        F.when(ok, ts_text.try_cast("timestamp")).alias("event_time"),
+        # A time without a date would be read as a time of today.
+        F.when(ok & ts_text.rlike(r"^\s*[0-9]{4}-"), ts_text.try_cast("timestamp")).alias("event_time"),
         F.when(ok, F.col("_text")).alias("payload"),
         "reject_reason",
     ))
