@@ -32,7 +32,8 @@ SIZE = 12
 FILTERS = 12
 WIDTHS = (1, 2, 3)
 EPOCHS = 6
-MISS = 3
+#: False alarms that weigh as much as one missed toxic text.
+MISS = 1
 
 
 class WordRows(dict):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -43,8 +44,9 @@ def test_quality_of_held_out_documents(spark, sf_dir):
     assert _held_out(spark, sf_dir, quality, "quality", 0.7) > 0.95
 
 
-def test_toxicity_of_held_out_documents(spark, sf_dir):
-    assert _held_out(spark, sf_dir, toxicity, "toxic", 0.5) > 0.93
+def test_toxicity_of_held_out_documents(spark):
+    # The smaller folders label too few toxic documents to learn their words.
+    assert _held_out(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), toxicity, "toxic", 0.5) > 0.95
 
 
 def test_classifiers_without_labels_and_with_odd_texts(spark, documents):
