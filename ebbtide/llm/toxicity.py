@@ -64,7 +64,8 @@ def table_rows(words: list[str]) -> np.ndarray:
 class Network:
     def __init__(self, seed: int = 1):
         random = np.random.default_rng(seed)
-        self.table = random.normal(0, 0.1, (ROWS + 1, SIZE)).astype(np.float32)
+        # Near zero, so that words never trained on hardly move a score.
+        self.table = random.normal(0, 0.01, (ROWS + 1, SIZE)).astype(np.float32)
         self.table[ROWS] = 0
         self.filters = [random.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.offsets = np.zeros(len(WIDTHS) * FILTERS, np.float32)
@@ -129,8 +130,9 @@ class Network:
 
     def calibrate(self, logits: np.ndarray, labels: np.ndarray, languages: list[str], least: int = 10) -> None:
         """Per language, the threshold that costs least, a quarter into the gap
-        above the clean texts, as texts with few toxic words lie low; a missed toxic text costs as much as ``MISS`` false alarms. A language
-        with few examples of either class takes the common threshold."""
+        above the clean texts, as texts with few toxic words lie low; a missed
+        toxic text costs as much as ``MISS`` false alarms. A language with few
+        examples of either class takes the common threshold."""
         languages = np.array(languages)
         for language in ("", *sorted(set(languages) - {""})):
             own = languages == language if language else np.ones(len(labels), bool)
