@@ -389,12 +389,8 @@ def append_messages(spark, data_dir, table_path: str, quarantine_path: str) -> D
     stored ``raw_events`` plus the appended rows at ``table_path``."""
     stored = _t(spark, data_dir, "raw_events")
     decoded = broker.decode_events(_t(spark, data_dir, "event_messages"))
-    ids = stored.select("event_id")
-    appended = read_if_exists(spark, table_path)
-    if appended is not None:
-        ids = ids.unionByName(appended.select("event_id"))
-    broker.append_batch(decoded, ids, table_path, quarantine_path)
-    return spark.read.parquet(table_path)
+    broker.append_batch(decoded, stored.select("event_id"), table_path, quarantine_path)
+    return broker.appended_events(spark.read.parquet(table_path))
 
 
 def ingest_batch_append(spark, data_dir):
@@ -408,8 +404,6 @@ def ingest_batch_append(spark, data_dir):
 def stream_ingest(spark, data_dir):
     """Ingest the message log as a stream into the raw table, stop, restart
     from the checkpoint, and return the rows the job added."""
-    import os
-
     schema = _t(spark, data_dir, "event_messages").schema
     table, checkpoint, quarantine = (work_dir(spark, "raw_events_stream"), work_dir(spark, "ingest_checkpoint"),
                                      work_dir(spark, "quarantine"))
@@ -421,7 +415,7 @@ def stream_ingest(spark, data_dir):
     written = read_if_exists(spark, table)
     if written is None:
         return spark.createDataFrame([], _raw_rows(_t(spark, data_dir, "raw_events")).schema)
-    return _raw_rows(written)
+    return _raw_rows(broker.appended_events(written))
 
 
 def stream_dedup(spark, data_dir):

@@ -11,8 +11,10 @@ work is split in two levels:
    bounded by the number of distinct seconds (the time span), not by the number
    of rows; its results are joined back on the group key.
 
-Both the 30-day rolling means (range frames over whole seconds, both ends
-inclusive) and the previous snapshot's value are exact.
+Both the 30-day rolling means (frames over whole seconds, both ends inclusive)
+and the previous snapshot's value are exact. No frame is summed anew per row:
+time is cut into blocks as long as the frame, so a frame is the end of one block
+and the beginning of the next, and both are running sums.
 """
 
 from __future__ import annotations
@@ -25,6 +27,39 @@ from pyspark.sql import functions as F
 NULL_SECOND = -(2**62)
 
 
+def _rolling_means(groups: DataFrame, key: str, outs: list[str], window_seconds: int) -> DataFrame:
+    """Add ``_roll_<out>``: the mean over the key's groups whose second lies in
+    [s - window_seconds, s], from the sums ``_s_<out>`` and counts ``_n_<out>``."""
+    if not outs:
+        return groups
+    sums = [f"{part}_{out}" for out in outs for part in ("_s", "_n")]
+    length = window_seconds + 1
+    blocks = groups.withColumn("_block", F.col("_sec") - F.pmod("_sec", F.lit(length)))
+    # Range frames treat groups of one second (NULL times) as peers.
+    so_far = Window.partitionBy(key, "_block").orderBy("_sec").rangeBetween(Window.unboundedPreceding, 0)
+    from_here = Window.partitionBy(key, "_block").orderBy(F.desc("_sec")).rangeBetween(Window.unboundedPreceding, 0)
+    blocks = blocks.withColumns({f"_head{c}": F.sum(c).over(so_far) for c in sums}
+                                | {f"_tail{c}": F.sum(c).over(from_here) for c in sums})
+    # Each group also goes to the next block, at the last second whose frame
+    # holds it. The nearest such row at or after a second has the sum of all
+    # groups of the earlier block that its frame reaches.
+    tail = F.struct(*[f"_tail{c}" for c in sums])
+    moves = F.array(
+        F.struct(F.lit(True).alias("earlier"), (F.col("_block") + length).alias("block"), (F.col("_sec") + window_seconds).alias("at"), tail.alias("tail")),
+        F.struct(F.lit(False).alias("earlier"), F.col("_block").alias("block"), F.col("_sec").alias("at"), F.lit(None).cast(
+            "struct<" + ",".join(f"_tail{c}:{'double' if c.startswith('_s') else 'bigint'}" for c in sums) + ">").alias("tail")))
+    placed = blocks.withColumn("_move", F.explode(moves))
+    nearest = (Window.partitionBy(key, "_move.block").orderBy(F.desc("_move.at"), F.desc("_move.earlier"))
+               .rowsBetween(Window.unboundedPreceding, 0))
+    reached = placed.withColumn("_tail", F.last("_move.tail", ignorenulls=True).over(nearest)).filter(~F.col("_move.earlier"))
+
+    def total(column: str):
+        head, tail = F.col(f"_head{column}"), F.col(f"_tail._tail{column}")
+        return F.coalesce(head + tail, head, tail)
+
+    return reached.withColumns({f"_roll_{out}": F.try_divide(total(f"_s_{out}"), total(f"_n_{out}").cast("double")) for out in outs})
+
+
 def add_history_features(
     df: DataFrame,
     *,
@@ -66,22 +101,16 @@ def add_history_features(
     keyed = keyed.withColumns(cols)
 
     # Group level: one row per group, windowed per key. Its size per key is
-    # bounded by the key's distinct seconds. A range frame over seconds treats
-    # the NULL-time groups (one sentinel second, several id prefixes) as peers.
+    # bounded by the key's distinct seconds.
     groups = keyed.filter(F.col("_rn_in") == 1).select(
         *group_keys,
         *[f"_last_{o}" for o in previous],
         *[f"_s_{o}" for o in rolling], *[f"_n_{o}" for o in rolling],
     )
     w_grp = Window.partitionBy(key).orderBy("_sec", "_sub")
-    w_range = Window.partitionBy(key).orderBy("_sec").rangeBetween(-window_seconds, 0)
-    group_cols = {}
-    for out in previous:
-        group_cols[f"_prev_grp_{out}"] = F.lag(F.col(f"_last_{out}"), 1).over(w_grp)
-    for out in rolling:
-        group_cols[f"_roll_{out}"] = F.try_divide(
-            F.sum(f"_s_{out}").over(w_range), F.sum(f"_n_{out}").over(w_range).cast("double"))
-    groups = groups.select(*group_keys, *[v.alias(k) for k, v in group_cols.items()])
+    groups = groups.withColumns({f"_prev_grp_{out}": F.lag(F.col(f"_last_{out}"), 1).over(w_grp) for out in previous})
+    groups = _rolling_means(groups, key, list(rolling), window_seconds).select(
+        *group_keys, *[f"_prev_grp_{out}" for out in previous], *[f"_roll_{out}" for out in rolling])
     keyed = keyed.drop(*[c for c in keyed.columns if c.startswith(("_last_", "_s_", "_n_"))])
 
     out_df = keyed.join(groups, group_keys, "left")

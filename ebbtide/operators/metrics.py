@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide import preset
-from ebbtide.operators.ranking import exclusive_prefix, ordered_bucket
+from ebbtide.operators.ranking import exclusive_prefix
 
 GROUP = ["model_version", "eval_set", "fold"]
 
@@ -63,12 +63,29 @@ def average_precision(df: DataFrame, keys: list[str] = GROUP, score: str = "scor
 
 
 def approx_roc_auc(df: DataFrame, keys: list[str] = GROUP, score: str = "score", label: str = "churned",
-                   bits: int = 14) -> DataFrame:
-    """ROC AUC from a score histogram: 2^bits order-preserving buckets per
-    binary octave, pairs inside one bucket counting one half. Class counts are
-    exact; the histogram size per group is bounded whatever the row count."""
-    binned = df.withColumn("_bin", ordered_bucket(F.col(score), bits))
-    return roc_auc(binned, keys, "_bin", label)
+                   bins: int = 1000) -> DataFrame:
+    """ROC AUC from a score histogram, pairs inside one bin counting one half.
+
+    Bins are cut at quantiles of each group's negatives, and a score equal to a
+    cut has a bin of its own. So a bin of different scores holds little more
+    than 1 / ``bins`` of the negatives, and the error stays below that share
+    however close together the scores lie. Class counts are exact; the histogram
+    size per group is bounded whatever the row count.
+    """
+    shares = [i / bins for i in range(bins + 1)]
+    negatives = F.when(F.col(label) == 1, None).otherwise(F.col(score).cast("double"))
+    cuts = df.groupBy(*keys).agg(F.array_sort(F.array_distinct(F.percentile_approx(negatives, shares, 10 * bins))).alias("_cuts"))
+    # Every 32nd cut leads to the short run of cuts around a score.
+    cuts = cuts.withColumn("_coarse", F.filter("_cuts", lambda _, i: i % 32 == 0))
+    rows = df.select(*keys, F.col(label), F.col(score).cast("double").alias("_x"))
+    placed = rows.alias("r").join(cuts.alias("c"), [F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]).select(
+        "r.*", "_cuts", "_coarse")
+    x = F.col("_x")
+    run = F.greatest(F.size(F.filter("_coarse", lambda c: c < x)) - 1, F.lit(0)) * 32
+    near = F.slice("_cuts", run + 1, F.lit(33))
+    below = run + F.size(F.filter(near, lambda c: c < x))
+    place = F.coalesce(2 * below + F.exists(near, lambda c: c == x).cast("int"), F.lit(0))
+    return roc_auc(placed.select(*keys, label, F.when(x.isNotNull(), place).alias("_bin")), keys, "_bin", label)
 
 
 def confusion_matrix(df: DataFrame, keys: list[str] = GROUP, score: str = "score", label: str = "churned",

@@ -3,9 +3,9 @@
 A message is accepted when its bytes are valid UTF-8 holding exactly one JSON
 object with a UUID ``event_id`` and a non-blank string ``customer_id``; any
 other record is rejected with the first failing reason. Appends are
-idempotent: an event id already stored (compared in lower case) is never
-written again, and within a batch the earliest delivery wins, so replaying a
-batch -- or a whole log -- adds nothing.
+idempotent: replaying a batch -- or a whole log -- adds nothing. The earliest
+delivery of an event wins even if it arrives in a later batch: appended rows keep
+their place in the log, and ``appended_events`` reads the earliest one per id.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.parse import UUID_PATTERN, is_single_json_value, string_field
-from ebbtide.sources.tables import computed_once
+from ebbtide.sources.tables import computed_once, read_if_exists
 
 RAW_COLUMNS = ["event_id", "customer_id", "event_type", "event_timestamp", "payload"]
 DELIVERY_ORDER = ["broker_ts", "log_partition", "log_offset"]
@@ -81,31 +81,54 @@ def first_deliveries(decoded: DataFrame) -> DataFrame:
     return ok.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
 
 
-def as_raw_rows(first: DataFrame) -> DataFrame:
+def as_raw_rows(first: DataFrame, *more: str) -> DataFrame:
     return first.select("event_id", "customer_id", "event_type",
-                        F.col("event_time").alias("event_timestamp"), "payload")
+                        F.col("event_time").alias("event_timestamp"), "payload", *more)
 
 
-def new_raw_rows(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Raw rows for event ids not yet stored (ids compared in lower case)."""
+def new_raw_rows(decoded: DataFrame, stored_ids: DataFrame, *more: str) -> DataFrame:
+    """Raw rows for event ids not yet stored (ids compared in lower case), with
+    the columns ``more`` of the log."""
     known = stored_ids.select(F.lower(F.col("event_id")).alias("event_id"))
-    return as_raw_rows(first_deliveries(decoded)).join(known, "event_id", "left_anti")
+    return as_raw_rows(first_deliveries(decoded), *more).join(known, "event_id", "left_anti")
 
 
-def append_batch(decoded: DataFrame, stored_ids: DataFrame, table_path: str,
+def appended_events(table: DataFrame) -> DataFrame:
+    """The events in a table that ``append_batch`` wrote: the earliest delivery
+    of each id."""
+    w = Window.partitionBy("event_id").orderBy(*DELIVERY_ORDER)
+    return table.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", *DELIVERY_ORDER)
+
+
+def append_batch(decoded: DataFrame, stored_ids: DataFrame | None, table_path: str,
                  quarantine_path: str | None = None) -> None:
     """Append the batch's new events to the Parquet table at ``table_path``
     (created when absent) with ``ingested_at`` set at write time, and the
-    rejected records to ``quarantine_path``.
+    rejected records to ``quarantine_path``. Read the table with
+    ``appended_events``.
 
+    ``stored_ids`` are events held elsewhere, which no delivery replaces. An
+    event of the table itself gets another row only from an earlier delivery.
     The table must have a single writer: Parquet appends are not transactional.
     """
-    rows = new_raw_rows(decoded, stored_ids).withColumn("ingested_at", F.current_timestamp())
-    rows.write.mode("append").parquet(table_path)
+    spark = decoded.sparkSession
+    if stored_ids is None:
+        stored_ids = spark.createDataFrame([], "event_id string")
+    rows = new_raw_rows(decoded, stored_ids, *DELIVERY_ORDER)
+    place = F.struct(*DELIVERY_ORDER)
+    written = read_if_exists(spark, table_path)
+    if written is not None:
+        seen = written.groupBy("event_id").agg(F.min(place).alias("_seen"))
+        rows = rows.join(seen, "event_id", "left").filter(F.col("_seen").isNull() | (place < F.col("_seen"))).drop("_seen")
+    rows.withColumn("ingested_at", F.current_timestamp()).write.mode("append").parquet(table_path)
     if quarantine_path is not None:
         rejects = decoded.filter(F.col("reject_reason").isNotNull()).select(
             "log_partition", "log_offset", "broker_ts", "reject_reason",
             F.base64(F.col("value")).alias("value_base64"))
+        held = read_if_exists(spark, quarantine_path)
+        if held is not None:
+            record = ["log_partition", "log_offset"]
+            rejects = rejects.join(held.select(*record), record, "left_anti")
         rejects.write.mode("append").parquet(quarantine_path)
 
 

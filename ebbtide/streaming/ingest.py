@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.sources import broker
-from ebbtide.sources.tables import read_if_exists
 
 # Deduplication state of unbounded key sets lives in RocksDB on executor disk,
 # not on the JVM heap.
@@ -36,31 +35,20 @@ def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, quarantine
     """Append every new valid event to the raw table, once.
 
     ``stored_ids`` are event ids held elsewhere (an existing table the job
-    must not duplicate); the target table's own ids are re-read every batch.
+    must not duplicate); the target table's own events are re-read every batch.
+    ``broker.appended_events`` reads the table.
     The default trigger processes what is available and stops; a service
     would pass e.g. {"processingTime": "30 seconds"}.
     """
-    spark = stream.sparkSession
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = broker.decode_messages(broker.distinct_records(batch))
-        ids = _existing_ids(spark, table_path)
-        if stored_ids is not None:
-            ids = ids.unionByName(stored_ids.select("event_id")) if ids is not None else stored_ids.select("event_id")
-        if ids is None:
-            ids = spark.createDataFrame([], "event_id string")
-        broker.append_batch(decoded, ids, table_path, quarantine_path)
+        broker.append_batch(decoded, stored_ids, table_path, quarantine_path)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
-def _existing_ids(spark: SparkSession, table_path: str) -> DataFrame | None:
-    table = read_if_exists(spark, table_path)
-    return None if table is None else table.select("event_id")
-
-
 def start_dedup(stream: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None):
     """Running first delivery and delivery count per event id.
 
@@ -87,7 +75,9 @@ def start_dedup(stream: DataFrame, sink_path: str, checkpoint: str, trigger: dic
 
 
 def dedup_result(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Latest state per event id from the update log of ``start_dedup``."""
+    """Latest state per event id from the update log of ``start_dedup``; a
+    batch that was written again after a failure counts once."""
     log = spark.read.parquet(sink_path)
-    latest = log.groupBy("event_id").agg(F.max("_batch").alias("_batch"))
-    return log.join(latest, ["event_id", "_batch"]).drop("_batch")
+    state = ["log_partition", "log_offset", "broker_ts", "deliveries"]
+    latest = log.groupBy("event_id").agg(F.max(F.struct("_batch", "deliveries", *state[:3])).alias("_latest"))
+    return latest.select("event_id", *[F.col(f"_latest.{c}") for c in state])

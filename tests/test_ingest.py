@@ -72,7 +72,35 @@ def test_batch_append_is_idempotent(spark, sf_dir, scratch):
     assert full.count() == full.select("event_id").distinct().count()
     raw = read_table(spark, sf_dir, "raw_events").count()
     assert full.count() == raw + first
-    assert spark.read.parquet(quarantine).filter(F.col("reject_reason").isNull()).count() == 0
+    rejected = spark.read.parquet(quarantine)
+    assert rejected.filter(F.col("reject_reason").isNull()).count() == 0
+    assert rejected.count() == rejected.select("log_partition", "log_offset").distinct().count() > 0
+
+
+def test_earlier_delivery_in_a_later_batch_wins(spark, scratch):
+    # Made-up log records: three deliveries of one event, in three batches.
+    eid = "6f1d0c4e-1111-4222-8333-944455556666"
+    table, quarantine = os.path.join(scratch, "raw"), os.path.join(scratch, "q")
+    for plan, second in (("Basic", 5), ("Premium", 1), ("Standard", 9), ("Premium", 1)):
+        value = json.dumps({"event_id": eid, "customer_id": "C_1", "plan": plan}).encode()
+        batch = spark.createDataFrame([(0, second, value), (1, second, b"[]")], "log_partition int, log_offset long, value binary")
+        batch = batch.withColumn("broker_ts", F.timestamp_seconds("log_offset"))
+        broker.append_batch(broker.decode_events(batch), None, table, quarantine)
+    stored = broker.appended_events(spark.read.parquet(table)).collect()
+    assert len(stored) == 1 and "Premium" in stored[0]["payload"]
+    assert spark.read.parquet(table).count() == 2
+    assert spark.read.parquet(quarantine).count() == 3
+
+
+def test_dedup_log_with_a_batch_written_twice(spark, scratch):
+    path = os.path.join(scratch, "log")
+    rows = spark.createDataFrame([("a", 0, 1, 1, 0), ("b", 0, 2, 1, 0), ("a", 0, 1, 2, 1)],
+                                 "event_id string, log_partition int, log_offset long, deliveries long, _batch long")
+    rows = rows.withColumn("broker_ts", F.timestamp_seconds("log_offset"))
+    for part in (rows, rows.filter("_batch = 1")):
+        part.write.mode("append").parquet(path)
+    got = sorted((r["event_id"], r["deliveries"]) for r in streaming.dedup_result(spark, path).collect())
+    assert got == [("a", 2), ("b", 1)]
 
 
 def test_first_delivery_wins(spark):
@@ -112,7 +140,7 @@ def test_stream_ingest_survives_restarts(spark, sf_dir, scratch):
         os.link(os.path.join(scratch, "parts", p), os.path.join(src, p))
         stream = streaming.file_stream(spark, src, schema, max_files_per_trigger=1)
         streaming.start_ingest(stream, table, ckpt, quarantine, stored).awaitTermination()
-    got = spark.read.parquet(table)
+    got = broker.appended_events(spark.read.parquet(table))
     want = broker.new_raw_rows(broker.decode_events(log), stored)
     assert got.count() == got.select("event_id").distinct().count()
     assert sorted(r[0] for r in got.select("event_id").collect()) == sorted(r[0] for r in want.select("event_id").collect())
