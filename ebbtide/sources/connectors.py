@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def kafka_event_stream(spark: SparkSession, servers: str, topic: str,
-                       max_offsets_per_trigger: int = 500) -> DataFrame:
+                       max_offsets_per_trigger: int) -> DataFrame:
     """The snapshot topic as a stream shaped like the broker log table
     (log_partition, log_offset, broker_ts, msg_key, value), from the earliest
     offset; at most ``max_offsets_per_trigger`` records per micro-batch."""
