@@ -44,10 +44,11 @@ def qgrams(chars: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
-def banded_alignment(item: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[int, int]:
+def banded_alignment(item: np.ndarray, text: np.ndarray, start: np.ndarray, limit: int) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into a stretch of ``text`` and where the
     stretch ends. ``start`` holds the cost of beginning at each of the band's
-    positions; ``text`` is as long as item and band together."""
+    positions; ``text`` is as long as item and band together. Costs never fall
+    from one character to the next, so the search ends once all exceed ``limit``."""
     width = len(start)
     steps = np.arange(width)
     cost = start
@@ -55,6 +56,8 @@ def banded_alignment(item: np.ndarray, text: np.ndarray, start: np.ndarray) -> t
         change = cost + (text[i:i + width] != char)
         change[:-1] = np.minimum(change[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(change - steps) + steps
+        if i % 8 == 7 and cost.min() > limit:
+            break
     best = int(cost.argmin())
     return int(cost[best]), len(item) + best
 
@@ -108,14 +111,14 @@ class BenchmarkBlock:
             region = np.full(len(item) + width, 2**32 - 1, np.uint32)
             part = chars[max(begin, 0):max(begin + len(region), 0)]
             region[max(-begin, 0):max(-begin, 0) + len(part)] = part
-            edits, end = banded_alignment(item, region, np.zeros(width, np.int64))
+            edits, end = banded_alignment(item, region, np.zeros(width, np.int64), limit)
             if edits > limit:
                 continue
             # The same alignment backwards from the end gives the beginning.
             back = np.full(len(item) + 2 * limit + 1, 2**32 - 1, np.uint32)
             before = region[:end][::-1][:len(back) - limit]
             back[limit:limit + len(before)] = before
-            _, length = banded_alignment(item[::-1], back, np.abs(np.arange(2 * limit + 1) - limit))
+            _, length = banded_alignment(item[::-1], back, np.abs(np.arange(2 * limit + 1) - limit), 2 * limit)
             start = max(begin + end - (length - limit), 0)
             found.setdefault((i, begin + end), (self.ids[i], start, min(begin + end, len(chars)), edits))
         yield from found.values()
