@@ -11,6 +11,12 @@ notices, advertisements, forms and comments always go, and lines of a marked
 article are the main text although a neighbour has some of them too. Comparison
 decides about the pages that mark no article.
 
+Class names, ids and roles are free text, so they speak less clearly than tags.
+They count only as a whole ("sidebar", not "has-sidebar"), and never on the page
+or the main part itself. An element so named that holds an article goes only if
+another article stands outside such elements: it is then a list of comments or
+related articles, and else the frame around the page's own article.
+
 Pages are range-partitioned by host and path, so a very large host is spread
 over many tasks. The first page of a partition is compared with the page after it.
 
@@ -34,12 +40,18 @@ from ebbtide.session import ship_package
 
 #: Elements whose text is never main text, wherever they stand.
 ASIDE_TAGS = frozenset("nav header footer aside form button select textarea script style noscript template svg iframe head dialog".split())
-#: Words in class, id or role that mark such text on other elements.
+#: Class names, ids and roles that mark such text on other elements.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement sponsored promo banner cookie cookies consent notice newsletter subscribe popup modal "
     "nav navigation menu breadcrumb breadcrumbs sidebar footer header related share social comment comments disqus "
-    "contentinfo complementary search".split())
+    "contentinfo complementary search "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper cookie-banner cookie-bar cookie-consent cookie-notice newsletter-signup search-form "
+    "site-header site-footer site-nav site-navigation main-nav main-navigation main-menu nav-bar nav-links nav-menu post-navigation "
+    "left-sidebar right-sidebar sidebar-left sidebar-right related-articles related-links related-posts share-buttons share-links "
+    "social-icons social-links social-share comment-body comment-form comment-list comment-respond comments-area comments-section".split())
 MAIN_TAGS = frozenset(("article", "main"))
+#: Elements whose names say nothing about their text.
+FRAME_TAGS = frozenset(("html", "body", "main"))
 #: Elements that do not end a line of text.
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                         "small span strike strong sub sup time tt u var wbr".split())
@@ -47,41 +59,70 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 PARAGRAPH_TAGS = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 
 
+class Named:
+    """An element with one of ``ASIDE_NAMES``."""
+
+    def __init__(self, is_article: bool):
+        self.is_article = is_article
+        self.holds_article = False
+
+
 class Lines(HTMLParser):
     """Lines of text outside template elements: (text, inside a marked article)."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
-        self.text: list[str] = []
+        #: Pieces of each line with the named elements around them, and the tag that marks the line.
+        self.found: list[tuple[list[tuple[str, tuple[Named, ...]]], str]] = []
+        self.open: list[tuple[str, bool, str, tuple[Named, ...]]] = [("", False, "", ())]
+        self.text: list[tuple[str, tuple[Named, ...]]] = []
         self.feed(html)
         self.close()
         self._end_line()
+        self.lines = self._settled()
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.open[-1][2]))
-        self.text = []
+        if self.text:
+            self.found.append((self.text, self.open[-1][2]))
+            self.text = []
+
+    def _settled(self) -> list[tuple[str, bool]]:
+        """The lines, now that it is known which named elements hold an article."""
+        plain = {mark for pieces, mark in self.found if any(not named and not text.isspace() for text, named in pieces)}
+
+        def stays(named: tuple[Named, ...]) -> bool:
+            return all(n.holds_article and (n.is_article or "article" not in plain) for n in named)
+
+        # Articles in named elements only may be comments on a text without a mark.
+        sure = plain != {""}
+        lines = ((" ".join("".join(text for text, named in pieces if stays(named)).split()), sure and mark != "") for pieces, mark in self.found)
+        return [line for line in lines if line[0]]
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE_TAGS:
             self._end_line()
         elif tag == "br":
-            self.text.append(" ")
+            self.handle_data(" ")
         if tag in VOID_TAGS:
             return
         if tag == "body":
             del self.open[1:]
         if tag in PARAGRAPH_TAGS and self.open[-1][0] == tag:
             self.open.pop()
-        _, aside, main = self.open[-1]
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        _, aside, mark, named = around = self.open[-1]
         # An article's own heading block belongs to it.
-        aside = aside or tag in ASIDE_TAGS and not (tag == "header" and main) or bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        if tag not in INLINE_TAGS or aside != self.open[-1][1]:
-            self.open.append((tag, aside, main or tag in MAIN_TAGS))
+        aside = aside or tag in ASIDE_TAGS and not (tag == "header" and mark != "")
+        if attrs and not aside and tag not in FRAME_TAGS:
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().replace("_", "-")
+            if not ASIDE_NAMES.isdisjoint(names.split()):
+                # An article within another one is a comment or a related text.
+                named = (*named, Named(tag == "article" and mark != "article"))
+        if tag in MAIN_TAGS and not aside:
+            mark = "article" if "article" in (tag, mark) else tag
+            for element in named:
+                element.holds_article = True
+        if tag not in INLINE_TAGS or (aside, named) != (around[1], around[3]):
+            self.open.append((tag, aside, mark, named))
 
     def handle_startendtag(self, tag, attrs):
         if tag not in INLINE_TAGS:
@@ -96,8 +137,9 @@ class Lines(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not self.open[-1][1]:
-            self.text.append(data)
+        _, aside, _, named = self.open[-1]
+        if not aside:
+            self.text.append((data, named))
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:

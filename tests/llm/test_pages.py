@@ -41,6 +41,29 @@ def test_main_text(table):
     assert pages.main_text(table()).count() == 0
 
 
+@pytest.mark.parametrize("html", [
+    '<body class="has-sidebar"><nav>Menu</nav><article>Text</article>',
+    '<body class="sidebar"><nav>Menu</nav><article>Text</article>',
+    '<div id="header-and-content"><nav>Menu</nav><article>Text</article></div>',
+    '<div class="header"><p>Menu</p><article>Text</article></div>',
+    '<article class="post share-enabled">Text<div class="share">Send</div></article>',
+    '<article class="post share">Text</article><article class="teaser"></article>',
+    '<main class="search"><div class="header"><article>Text</article></div></main>',
+    '<span class="notice"><article>Text</article></span>',
+    '<article>Text<div class="comments"><article class="comment">Me too</article></div></article>',
+    '<article>Text</article><div class="related"><article>Another</article></div>',
+    '<article>Text</article><div class="site_footer">Imprint</div>',
+    '<p>Text <span class="ad">Buy</span></p>',
+])
+def test_names_of_elements_do_not_hide_the_article(html):
+    assert pages.main_lines(pages.Lines(html).lines) == ["Text"]
+
+
+def test_articles_among_comments_do_not_hide_a_text_without_a_mark():
+    html = '<div>Text</div><div id="comments"><article class="comment-body">Me too</article></div>'
+    assert pages.main_lines(pages.Lines(html).lines)[0] == "Text"
+
+
 def test_common_lines_are_a_longest_subsequence():
     assert pages.common_lines(list("abcbdab"), list("bdcaba")) and len(pages.common_lines(list("abcbdab"), list("bdcaba"))) == 4
     assert pages.common_lines(list("abc"), list("xyz")) == set()
