@@ -1,9 +1,10 @@
 """Text quality by vote of the nearest labelled texts.
 
-A text is described by the shares of its character patterns (three signs of
-the kinds lower case, upper case, digit, blank, line end, punctuation, bar,
-symbol) and by how much its words and phrases repeat. A singular value
-decomposition of the labelled texts' descriptions gives the latent space. Every
+A text is described by the weights of its words, hashed to ``WORDS`` places, by
+the shares of its character patterns (three signs of the kinds lower case, upper
+case, digit, blank, line end, punctuation, bar, symbol) and by how much its words
+and phrases repeat. A singular value decomposition of the labelled texts'
+descriptions, in which words weigh more than the rest, gives the latent space. Every
 document is compared with all labelled vectors, block by block, and the labels
 of the ``NEIGHBOURS`` nearest vote, weighted by cosine similarity.
 
@@ -18,6 +19,8 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+import zlib
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -25,15 +28,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.labelled import labelled_rows
+from ebbtide.llm.labelled import labelled_rows, words_of
 from ebbtide.session import ship_package
 
 #: Labelled texts that may vote.
 MAX_LABELLED = 6000
 NEIGHBOURS = 25
-DIMENSIONS = 32
+DIMENSIONS = 64
 BLOCK = 256
 KINDS = 8
+FIGURES = KINDS ** 3 + 6
+WORDS = 4096
+#: Weight of the words in the latent space; all other figures together weigh 1.
+WORD_WEIGHT = 2
 
 
 @cache
@@ -54,8 +61,8 @@ def _kinds() -> np.ndarray:
 
 
 def describe(text: str | None) -> np.ndarray:
-    """Pattern shares and repetition of a whole text."""
-    out = np.zeros(KINDS ** 3 + 6, np.float32)
+    """Pattern shares, repetition and word weights of a whole text."""
+    out = np.zeros(FIGURES + WORDS, np.float32)
     words = (text or "").split()
     if not words:
         return out
@@ -65,22 +72,38 @@ def describe(text: str | None) -> np.ndarray:
         out[:KINDS ** 3] = np.sqrt(patterns / (len(kinds) - 2))
     n = len(words)
     lines = text.split("\n")
-    out[KINDS ** 3:] = (
+    out[KINDS ** 3:FIGURES] = (
         sum(map(str.__eq__, words[1:], words)) / n, 1 - len(set(words)) / n,
         1 - len(set(zip(words, words[1:], words[2:]))) / max(n - 2, 1), 1 - len(set(lines)) / len(lines),
         min(len(text) / n, 40) / 40, 1 / np.sqrt(n))
+    if counts := Counter(words_of(text)):
+        places = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) % WORDS for w in counts), np.int64, len(counts))
+        weights = np.bincount(places, 1 + np.log(np.fromiter(counts.values(), np.float64, len(counts))), WORDS)
+        out[FIGURES:] = weights / np.linalg.norm(weights)
     return out
 
 
+def main_axes(rows: np.ndarray, count: int) -> np.ndarray:
+    """The first right singular vectors of ``rows``, as columns, by subspace iteration."""
+    axes = np.random.default_rng(0).standard_normal((rows.shape[1], count + 10)).astype(np.float32)
+    for _ in range(4):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turn = np.linalg.svd(rows @ axes, full_matrices=False)
+    return axes @ turn[:count].T
+
+
 class Voters:
     """Labelled texts in the latent space."""
 
     def __init__(self, described: np.ndarray, labels: np.ndarray):
         self.mean = described.mean(axis=0)
-        self.scale = 1 / (described.std(axis=0) + 0.01)
-        centred = (described - self.mean) * self.scale
-        _, _, axes = np.linalg.svd(centred, full_matrices=False)
-        self.axes = axes[:DIMENSIONS].T.astype(np.float32)
+        centred = described - self.mean
+        spread = np.sqrt(np.einsum("ij,ij->j", centred, centred) / len(centred))
+        self.scale = 1 / (spread + np.float32(0.01))
+        for part, weight in ((slice(FIGURES), 1), (slice(FIGURES, None), WORD_WEIGHT)):
+            self.scale[part] *= weight / (np.linalg.norm(spread[part] * self.scale[part]) or 1)
+        centred *= self.scale
+        self.axes = main_axes(centred, min(DIMENSIONS, len(centred)))
         self.labels = labels.astype(np.float32)
         self.vectors = self.place(described)
 
@@ -102,12 +125,15 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int =
 
     def described(batches):
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "described": [describe(t).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"label": batch["label"], "described": [zlib.compress(describe(t).tobytes(), 1) for t in batch["text"]]})
 
     rows = labelled_rows(docs, labels, label, limit).mapInPandas(described, "label int, described binary").collect()
     if not rows:
         return None
-    return Voters(np.stack([np.frombuffer(r[1], np.float32) for r in rows]), np.array([r[0] for r in rows]))
+    found = np.empty((len(rows), FIGURES + WORDS), np.float32)
+    for i, row in enumerate(rows):
+        found[i] = np.frombuffer(zlib.decompress(row[1]), np.float32)
+    return Voters(found, np.array([r[0] for r in rows]))
 
 
 def score(docs: DataFrame, voters: Voters | None, into: str = "score") -> DataFrame:

@@ -44,6 +44,16 @@ def test_quality_of_held_out_documents(spark, sf_dir):
     assert _held_out(spark, sf_dir, quality, "quality", 0.7) > 0.95
 
 
+def test_quality_by_words_alone():
+    # Invented words: good and bad texts differ in nothing but the words they use.
+    pick = random.Random(1)
+    common, good, bad = (["".join(pick.choices(("ka", "lo", "mi", "ren", "tu", "sa", "vo", "del"), k=3)) for _ in range(n)] for n in (60, 150, 150))
+    texts = [" ".join(pick.choice((good, bad)[i % 2] if pick.random() < 0.4 else common) for _ in range(80)) for i in range(400)]
+    described, labels = np.stack([quality.describe(t) for t in texts]), np.arange(400) % 2 == 0
+    scores = quality.Voters(described[:300], labels[:300]).score(described[300:])
+    assert np.mean((scores >= 0.5) == labels[300:]) > 0.9
+
+
 def test_toxicity_of_held_out_documents(spark):
     # The smaller folders label too few toxic documents to learn their words.
     assert _held_out(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), toxicity, "toxic", 0.5) > 0.95
