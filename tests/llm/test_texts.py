@@ -84,6 +84,18 @@ def test_benchmark_items_are_found_with_few_edits(spark, documents):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark, documents):
+    items = ["What is the capital of Australia?", "Who wrote it?", "art", "Art", "c++", "", "a b"]
+    docs = documents("He asked: what is  the capital of Australia? Nobody knew.", "What is teh capital of Australia", "So who wrote it? Or who wrte it?",
+                     "Start the party", "Art, and art", "Use c++.", "a b a b", "", None, "What is the capital of Austria, and who is it?")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [tuple(r) for r in decontaminate.benchmark_matches(docs, benchmark).collect()]
+    assert {(doc, item) for doc, item, *_ in found} == {(0, 0), (1, 0), (2, 1), (4, 2), (4, 3), (5, 4), (6, 6), (9, 0)}
+    assert {(begin, end, edits) for doc, item, begin, end, edits in found if (doc, item) == (0, 0)} >= {(10, 43, 0)}
+    assert sorted(row[2:] for row in found if row[:2] == (4, 2)) == [(0, 3, 0), (9, 12, 0)]
+    assert sorted(row[2:] for row in found if row[:2] == (6, 6)) == [(0, 3, 0), (4, 7, 0)]
+
+
 def test_pipeline_keeps_the_columns_and_ends_in_tokens(spark, sf_dir):
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
