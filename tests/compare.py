@@ -3,10 +3,28 @@
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = [
+    "raw_events", "event_messages", "scoring_requests", "prediction_log",
+    "eval_scores", "model_trees", "model_registry",
+]
+
+
+def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the tables of ``folder`` as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm_value(v):
     if v is None or v is pd.NA or v is pd.NaT:

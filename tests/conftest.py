@@ -1,20 +1,15 @@
-"""Shared fixtures: a local Spark session, the test-data folder, DuckDB views."""
+"""Shared fixtures: a local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
+from compare import duck_views
 from ebbtide.session import build_session, set_checkpoint_dir_if_unset
 
-TABLES = [
-    "raw_events", "event_messages", "scoring_requests", "prediction_log",
-    "eval_scores", "model_trees", "model_registry",
-]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -42,16 +37,6 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_views(sf_dir)

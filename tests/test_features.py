@@ -50,7 +50,7 @@ def test_feature_queries_match_sql(spark, sf_dir, duck):
 
 
 def test_feature_table_on_odd_rows(spark, odd_dir):
-    from conftest import duck_views
+    from compare import duck_views
 
     got = build_features(read_table(spark, odd_dir, "raw_events"))
     assert_same_rows(got, duck_views(odd_dir).execute(FEATURE_TABLE_SQL).df(), key=["event_id"])
