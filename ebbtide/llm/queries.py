@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import bytepair, decontaminate, exact, near, pages, quality, repeats, sharding, toxicity, warc
+from ebbtide.llm import bytepair, decontaminate, exact, lines, near, pages, quality, repeats, sharding, toxicity, warc
 from ebbtide.llm.storage import new_folder
 from ebbtide.sources.tables import read_table
 
@@ -98,3 +98,10 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return pages.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs, lines.update_index(None, added=docs)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
