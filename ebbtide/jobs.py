@@ -9,9 +9,12 @@ under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from ebbtide.plans import features as fp
 from ebbtide.operators import smote as smote_op
 from ebbtide.plans import refresh, scoring, training
 from ebbtide.sources import broker
+from ebbtide.sources.published import Workspace
 from ebbtide.streaming import ingest as stream_ingest_mod
 from ebbtide.streaming import scoring as stream_scoring
 from ebbtide.session import ensure_utc, shared_base, work_dir
@@ -94,9 +98,9 @@ def feature_table(spark, data_dir) -> DataFrame:
     return fp.build_features(_t(spark, data_dir, "raw_events"))
 
 
-def feature_build(spark, data_dir):
-    """Build the feature table, replace the stored copy, report its profile."""
-    return fp.write_feature_table(feature_table(spark, data_dir), work_dir(spark, "feature_table"))
+def feature_build(spark, data_dir, workspace=None):
+    """Build the feature table, replace the published one, report its profile."""
+    return fp.publish_features(feature_table(spark, data_dir), workspace or Workspace.of(spark))
 
 
 def dataset_profile(spark, data_dir):
@@ -136,14 +140,13 @@ def psi_baseline_edges(spark, data_dir):
     return drift.psi(_sliced(spark, data_dir), edges="baseline", materialize=True)
 
 
-def drift_check(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRESHOLD):
-    """Nightly drift check: build and store the feature table first, then
+def drift_check(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRESHOLD, workspace=None):
+    """Nightly drift check: build and publish the feature table first, then
     compare the recent week with the 30 days before it, column by column."""
-    stored = feature_build(spark, data_dir)
+    workspace = workspace or Workspace.of(spark)
+    stored = feature_build(spark, data_dir, workspace)
     result = drift.drift_flags(drift.psi(drift.time_slices(stored, as_of), edges="own"), threshold)
-    path = work_dir(spark, "drift_results")
-    result.write.mode("errorifexists").parquet(path)
-    published = spark.read.parquet(path)
+    published = workspace.publish("drift_results", result)
     drifted = [r["feature"] for r in published.filter("drifted").select("feature").collect()]
     if drifted:
         log.warning("drift detected in: %s", ", ".join(drifted))
@@ -196,15 +199,15 @@ def model_evaluation(spark, data_dir):
     return metrics.model_evaluation(scores)
 
 
-def promotion_gate(spark, data_dir, challenger=CHALLENGER_VERSION):
-    """Gate the challenger against production; on promote, store the updated
-    registry (challenger Production, former champion Archived)."""
-    registry = _t(spark, data_dir, "model_registry")
-    gate = metrics.promotion_gate(_t(spark, data_dir, "eval_scores"), registry, challenger)
-    path = work_dir(spark, "gate")
-    gate.write.mode("errorifexists").parquet(path)
-    gate = spark.read.parquet(path)
-    metrics.promoted_registry(registry, gate).write.mode("errorifexists").parquet(work_dir(spark, "model_registry"))
+def promotion_gate(spark, data_dir, challenger=CHALLENGER_VERSION, workspace=None):
+    """Gate the challenger against production; on promote, publish the updated
+    registry (challenger Production, former champion Archived), which scoring
+    jobs of the workspace read from then on."""
+    workspace = workspace or Workspace.of(spark)
+    registry = model_registry(spark, data_dir, workspace)
+    gate = workspace.publish("gate", metrics.promotion_gate(_t(spark, data_dir, "eval_scores"), registry, challenger))
+    if gate.first()["decision"] == "promote_model":
+        workspace.publish("model_registry", metrics.promoted_registry(registry, gate))
     return gate
 
 
@@ -242,6 +245,18 @@ def risk_tier_counts(spark, data_dir):
 
 # ---------------------------------------------------------------- model input and sampling
 
+def model_registry(spark, data_dir, workspace=None) -> DataFrame:
+    """The registry as the last promotion of the workspace left it."""
+    published = workspace.table("model_registry") if workspace else None
+    return _t(spark, data_dir, "model_registry") if published is None else published
+
+
+def model_trees(spark, data_dir, workspace=None) -> DataFrame:
+    """Node tables of all models, those trained in the workspace included."""
+    published = workspace.table("model_trees") if workspace else None
+    return _t(spark, data_dir, "model_trees") if published is None else published
+
+
 def model_feature_names(registry: DataFrame) -> list[str]:
     """Feature order of the registered models (one tiny registry row)."""
     row = registry.orderBy("model_version").select("feature_names").first()
@@ -309,10 +324,10 @@ def score_snapshots(spark, data_dir):
     return trees.score_versions(_matrix(spark, data_dir), _ensembles(spark, data_dir))
 
 
-def _production(spark, data_dir):
-    registry = _t(spark, data_dir, "model_registry")
+def _production(spark, data_dir, workspace=None):
+    registry = model_registry(spark, data_dir, workspace)
     version = production_version(registry)
-    return _ensembles(spark, data_dir, [version])[version]
+    return trees.load_ensembles(model_trees(spark, data_dir, workspace), registry, [version])[version]
 
 
 def tree_attributions(spark, data_dir):
@@ -427,16 +442,16 @@ def stream_dedup(spark, data_dir):
     return stream_ingest_mod.dedup_result(spark, sink)
 
 
-def feature_refresh_incremental(spark, data_dir):
-    """Build and store the feature table, append the message log to the raw
+def feature_refresh_incremental(spark, data_dir, workspace=None):
+    """Build and publish the feature table, append the message log to the raw
     table, then refresh only the customers with new events."""
-    table = work_dir(spark, "feature_table")
-    fp.write_feature_table(feature_table(spark, data_dir), table)
+    workspace = workspace or Workspace.of(spark)
+    feature_build(spark, data_dir, workspace)
     appended, quarantine = work_dir(spark, "raw_events_appended"), work_dir(spark, "quarantine")
     added = append_messages(spark, data_dir, appended, quarantine)
     stored_raw = _t(spark, data_dir, "raw_events").select(*fp.ENVELOPE, "payload")
     raw_all = stored_raw.unionByName(added.select(*fp.ENVELOPE, "payload"))
-    return refresh.refresh_feature_table(raw_all, added, table, work_dir(spark, "feature_staging"))
+    return refresh.refresh_feature_table(raw_all, added, workspace)
 
 
 # ---------------------------------------------------------------- scoring requests
@@ -457,55 +472,42 @@ def serving_features(spark, data_dir):
     return scoring.serving_features(_t(spark, data_dir, "scoring_requests"), names)
 
 
-def local_model_path(spark) -> str:
-    """Where the fallback copies of production models are kept."""
-    return os.path.join(shared_base(spark), "models", "local")
-
-
-def production_model(spark, data_dir):
-    """Load the production model once; fall back to the newest local copy,
-    labelled 'local'. A copy is written whenever the production version is not
-    the one copied last."""
-    copies = local_model_path(spark)
+def production_model(spark, data_dir, workspace=None):
+    """Load the production model once, with the threshold its registry entry
+    gives; fall back to the newest local copy, labelled 'local'. A copy is
+    written whenever the version or its threshold is not the one copied last."""
+    workspace = workspace or Workspace.of(spark)
+    copies = os.path.join(workspace.folder, "models", "local")
     newest = model_store.newest_copy(spark, copies)
-    ens, label = model_store.load_with_fallback(spark, lambda: _production(spark, data_dir),
+    ens, label = model_store.load_with_fallback(spark, lambda: _production(spark, data_dir, workspace),
                                                 newest["folder"] if newest else copies)
-    if label != model_store.LOCAL_LABEL and (newest is None or newest["model_version"] != ens.version):
-        registry = _t(spark, data_dir, "model_registry")
-        model_store.save_model(_t(spark, data_dir, "model_trees").filter(F.col("model_version") == ens.version),
-                               registry.filter(F.col("model_version") == ens.version),
+    if label != model_store.LOCAL_LABEL and (
+            newest is None or (newest["model_version"], newest["decision_threshold"]) != (ens.version, ens.decision_threshold)):
+        model_store.save_model(model_trees(spark, data_dir, workspace).filter(F.col("model_version") == ens.version),
+                               model_registry(spark, data_dir, workspace).filter(F.col("model_version") == ens.version),
                                os.path.join(copies, uuid.uuid4().hex[:12]), ens.version)
     return ens, label
 
 
-def _decision_threshold(spark, version):
-    """The threshold stored with the model's copy."""
-    newest = model_store.newest_copy(spark, local_model_path(spark))
-    same = newest is not None and newest["model_version"] == version and newest["decision_threshold"] is not None
-    return float(newest["decision_threshold"]) if same else preset.DECISION_THRESHOLD
+def _decision_threshold(ens):
+    return preset.DECISION_THRESHOLD if ens.decision_threshold is None else ens.decision_threshold
 
 
-def batch_score(spark, data_dir):
+def batch_score(spark, data_dir, workspace=None):
     """One prediction (with top risk factors) or one error per scoring request."""
-    ens, label = production_model(spark, data_dir)
-    thr = _decision_threshold(spark, ens.version)
-    return scoring.batch_score(_t(spark, data_dir, "scoring_requests"), ens, label, thr)
+    ens, label = production_model(spark, data_dir, workspace)
+    return scoring.batch_score(_t(spark, data_dir, "scoring_requests"), ens, label, _decision_threshold(ens))
 
 
 def publish_predictions(spark, data_dir, topic_path=None):
-    """Publish scored requests as (key, value) JSON messages to a folder (or a
-    Kafka topic with ``publish_to_kafka``)."""
+    """Publish scored requests as (key, value) JSON messages to a folder (a
+    Kafka topic takes the same messages through ``connectors.write_kafka``)."""
     messages = scoring.prediction_messages(batch_score(spark, data_dir))
     path = topic_path or work_dir(spark, "predictions_topic")
     messages.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
-    """Publish (key, value) prediction messages to a Kafka topic."""
-    messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
-
-
 def model_roundtrip(spark, data_dir):
     """Save the production model with its feature names and version label,
     load it back (primary, then the fallback copy), and compare the scores of
@@ -530,11 +532,11 @@ def model_roundtrip(spark, data_dir):
         F.coalesce(F.col("max_margin_diff"), F.lit(0.0)).alias("max_margin_diff"))
 
 
-def stream_score(spark, data_dir):
+def stream_score(spark, data_dir, workspace=None):
     """Score the request table read as a stream, keep running counters, and
     return every prediction written."""
-    ens, label = production_model(spark, data_dir)
-    thr = _decision_threshold(spark, ens.version)
+    ens, label = production_model(spark, data_dir, workspace)
+    thr = _decision_threshold(ens)
     schema = _t(spark, data_dir, "scoring_requests").schema
     sink, ckpt = work_dir(spark, "prediction_stream"), work_dir(spark, "prediction_checkpoint")
     mon = work_dir(spark, "prediction_counters")
@@ -557,16 +559,34 @@ def stream_monitor(spark, data_dir):
 
 # ---------------------------------------------------------------- training
 
-def _training_inputs(spark, data_dir, features=None):
-    """Stored split rows and oversampled training rows, plus feature names."""
+class _Inputs(NamedTuple):
+    """What all training jobs start from. ``run`` keeps every finished stage."""
+
+    run: Workspace
+    names: list[str]
+    split: DataFrame
+    train: DataFrame
+    validation: DataFrame
+    oversampled: DataFrame
+
+
+def _training_inputs(spark, data_dir, features=None) -> _Inputs:
+    """The stored split and oversampled training rows.
+
+    Stages of a training run are kept under a name made of the raw table's
+    content and the search settings, so a job that was stopped, or another job
+    on the same data, goes on from the last finished stage.
+    """
+    raw = read_table(spark, data_dir, "raw_events")
     names = model_feature_names(_t(spark, data_dir, "model_registry"))
-    feats = features if features is not None else feature_table(spark, data_dir)
-    split = training.persist_to(sampling.stratified_split(sampling.feature_matrix(feats, names)),
-                                work_dir(spark, "split"))
+    content = raw.agg(F.count("*"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
+    key = hashlib.sha256(repr((*content, names, preset.SEARCH_SPACE, preset.SEARCH_TRIALS, preset.SEED)).encode()).hexdigest()[:16]
+    run = Workspace(spark, os.path.join(shared_base(spark), f"training-{key}"))
+    split = run.once("split", lambda: sampling.stratified_split(
+        sampling.feature_matrix(feature_table(spark, data_dir) if features is None else features, names)))
     train = split.filter(F.col("split") == "train")
-    validation = split.filter(F.col("split") == "validation")
-    oversampled = training.persist_to(smote_op.smote(train), work_dir(spark, "smote"))
-    return names, split, train, validation, oversampled
+    over = run.once("oversampled", lambda: smote_op.smote(train)).withColumnRenamed("row_id", "event_id")
+    return _Inputs(run, names, split, train, split.filter(F.col("split") == "validation"), over)
 
 
 def smote(spark, data_dir):
@@ -583,44 +603,30 @@ def smote_lsh(spark, data_dir):
 
 def logistic_baseline(spark, data_dir):
     """Validation AUC of L2 logistic regression on standardised oversampled rows."""
-    names, split, train, validation, over = _training_inputs(spark, data_dir)
-    means, stds = sampling.column_moments(train, len(names))
-    auc = training.logistic_baseline(over, validation, means, stds)
+    data = _training_inputs(spark, data_dir)
+    auc = training.logistic_baseline(data.oversampled, data.validation, *sampling.column_moments(data.train, len(data.names)))
     return spark.createDataFrame([("logistic_regression", auc)], "model string, val_auc double")
 
 
 def forest_baseline(spark, data_dir):
     """Validation AUC of a 200-tree random forest on oversampled rows."""
-    names, split, train, validation, over = _training_inputs(spark, data_dir)
-    auc = training.forest_baseline(over, validation)
+    data = _training_inputs(spark, data_dir)
+    auc = training.forest_baseline(data.oversampled, data.validation)
     return spark.createDataFrame([("random_forest", auc)], "model string, val_auc double")
 
 
-def _search(spark, data_dir, inputs=None, trials=preset.SEARCH_TRIALS):
-    names, split, train, validation, over = inputs or _training_inputs(spark, data_dir)
-    table = training.param_search(over.withColumnRenamed("row_id", "event_id"), validation, names,
-                                  work_dir(spark, "search"), trials=trials)
-    return training.persist_to(table, work_dir(spark, "trials"))
+def _search(data: _Inputs) -> DataFrame:
+    return data.run.once("trials", lambda: training.param_search(data.oversampled, data.validation, data.names, preset.SEARCH_TRIALS))
 
 
 def param_search(spark, data_dir):
     """Seeded boosted-tree search: one row per trial with its validation AUC."""
-    return _search(spark, data_dir)
+    return _search(_training_inputs(spark, data_dir))
 
 
 def best_trial(spark, data_dir):
     """The search trial with the highest validation AUC."""
-    return _search(spark, data_dir).filter(F.col("is_best"))
-
-
-def boosted_trees(spark, data_dir, params=None):
-    """Fit with the given parameters (default: the preset's search midpoint)."""
-    names, split, train, validation, over = _training_inputs(spark, data_dir)
-    params = params or DEFAULT_PARAMS
-    res = training.boosted_trees(over.withColumnRenamed("row_id", "event_id"), validation, params, names,
-                                 work_dir(spark, "gbt"))
-    return spark.createDataFrame([(res["rounds"], res["val_auc"], res["val_logloss"])],
-                                 "rounds int, val_auc double, val_logloss double")
+    return param_search(spark, data_dir).filter(F.col("is_best"))
 
 
 # Parameters used when no search result is given.
@@ -629,64 +635,69 @@ DEFAULT_PARAMS = {"n_estimators": 300, "max_depth": 5, "learning_rate": 0.1, "su
                   "reg_lambda": 1.0}
 
 
-def cross_validate(spark, data_dir, params=None, inputs=None):
-    """Per-fold AUC and F1 of the chosen parameters, oversampling inside each fold."""
-    names, split, train, validation, over = inputs or _training_inputs(spark, data_dir)
-    params = params or training.best_params(_search(spark, data_dir, (names, split, train, validation, over)))
-    folds = sampling.stratified_folds(train)
-    return training.cross_validate(folds.select("event_id", "features", "label", "fold"), params, names,
-                                   work_dir(spark, "cv"))
+def boosted_trees(spark, data_dir, params=None):
+    """Fit with the given parameters (default: the middle of the search space)
+    and keep the model's node table and feature names."""
+    data = _training_inputs(spark, data_dir)
+    res = training.boosted_trees(data.oversampled, data.validation, params or DEFAULT_PARAMS, data.names)
+    model_store.save_model(res["nodes"], _registry_row(spark, "candidate", data.names), work_dir(spark, "boosted_trees"), "candidate")
+    return spark.createDataFrame([(res["rounds"], res["val_auc"], res["val_logloss"])],
+                                 "rounds int, val_auc double, val_logloss double")
 
 
-def training_run(spark, data_dir, features=None, label=None):
-    """The whole training job; returns one row of test metrics."""
-    inputs = _training_inputs(spark, data_dir, features)
-    names, split, train, validation, over = inputs
-    registry = _t(spark, data_dir, "model_registry")
-    label = label or _next_version(registry)
-    means, stds = sampling.column_moments(train, len(names))
-    log.warning("baseline logistic_regression val_auc=%s", training.logistic_baseline(over, validation, means, stds))
-    log.warning("baseline random_forest val_auc=%s", training.forest_baseline(over, validation))
-    trials = _search(spark, data_dir, inputs)
-    params = training.best_params(trials)
-    cv = cross_validate(spark, data_dir, params, inputs)
-    run_dir = work_dir(spark, f"run-{label}")
-    training.persist_to(cv, os.path.join(run_dir, "cv_folds"))
-    cv.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"), F.avg("f1").alias("mean_f1"),
-           F.stddev_pop("f1").alias("std_f1")).write.mode("errorifexists").parquet(os.path.join(run_dir, "cv_summary"))
-    trials.write.mode("errorifexists").parquet(os.path.join(run_dir, "params"))
-    final = training.boosted_trees(over.withColumnRenamed("row_id", "event_id"), validation, params, names,
-                                   os.path.join(run_dir, "spark_model"), label=label)
-    ens = final["ensemble"]
-    test = split.filter(F.col("split") == "test")
-    scored = training.score_with(ens, test).select(F.lit(label).alias("model_version"), "score",
-                                                   F.col("label").cast("int").alias("churned"))
-    result = training.persist_to(metrics.model_evaluation(scored), os.path.join(run_dir, "test_metrics"))
-    # Saved model with feature names and version label, importance CSV, input example.
-    meta = spark.createDataFrame([(label, 0.0, names)], "model_version string, base_score double, feature_names array<string>")
-    model_store.save_model(final["nodes"], meta, os.path.join(run_dir, "model"), label)
-    sample = sampling.sample_rows(split.filter(F.col("split") == "validation"))
-    importance = trees.global_importance(trees.explain(sample, ens), names)
-    export_importance(importance, os.path.join(run_dir, "feature_importance"))
-    sampling.sample_rows(split, 5).write.mode("errorifexists").parquet(os.path.join(run_dir, "input_example"))
+def _cross_validated(data: _Inputs) -> DataFrame:
+    folds = sampling.stratified_folds(data.train).select("event_id", "features", "label", "fold")
+    return data.run.once("cv_folds", lambda: training.cross_validate(
+        data.run.once("folds", lambda: folds), training.best_params(_search(data)), data.names))
+
+
+def cross_validate(spark, data_dir):
+    """Per-fold AUC and F1 of the best trial's parameters, oversampling inside each fold."""
+    return _cross_validated(_training_inputs(spark, data_dir))
+
+
+def _registry_row(spark, version: str, names: list[str], params: str = "{}") -> DataFrame:
+    row = (version, "None", 0.0, preset.DECISION_THRESHOLD, names, params, None)
+    return spark.createDataFrame([row], "model_version string, stage string, base_score double, decision_threshold double, "
+                                        "feature_names array<string>, params string, artifact_uri string"
+                                 ).withColumn("registered_at", F.current_timestamp())
+
+
+def training_run(spark, data_dir, features=None):
+    """The whole training job; returns one row of test metrics. Each stage is
+    kept when it is finished, and a run that was stopped continues after it."""
+    data = _training_inputs(spark, data_dir, features)
+    run, names = data.run, data.names
+    label = _next_version(_t(spark, data_dir, "model_registry"))
+    means, stds = sampling.column_moments(data.train, len(names))
+    baselines = run.once("baselines", lambda: spark.createDataFrame([
+        ("logistic_regression", training.logistic_baseline(data.oversampled, data.validation, means, stds)),
+        ("random_forest", training.forest_baseline(data.oversampled, data.validation))], "model string, val_auc double"))
+    params = training.best_params(_search(data))
+    cv = run.once("cv_summary", lambda: _cross_validated(data).agg(
+        F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"), F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1")))
+    nodes = run.once("model_nodes", lambda: training.boosted_trees(data.oversampled, data.validation, params, names, label)["nodes"])
+    meta = run.once("model_meta", lambda: _registry_row(spark, label, names, json.dumps(params)))
+    ens = trees.load_ensembles(nodes, meta)[label]
+    test = data.split.filter(F.col("split") == "test")
+    result = run.once("test_metrics", lambda: metrics.model_evaluation(training.score_with(ens, test).select(
+        F.lit(label).alias("model_version"), "score", F.col("label").cast("int").alias("churned"))))
+    importance = run.once("importance", lambda: trees.global_importance(trees.explain(sampling.sample_rows(data.validation), ens), names))
+    export_importance(importance, work_dir(spark, "feature_importance"))
+    run.once("input_example", lambda: sampling.sample_rows(data.split, 5))
+    log.warning("trained %s: baselines %s, cross-validation %s", label, baselines.collect(), cv.first())
     return result
 
 
-def _register_promoted(spark, data_dir, version: str) -> None:
-    """Store the registry with ``version`` as Production and the former
-    production version Archived."""
-    registry = _t(spark, data_dir, "model_registry")
-    names = model_feature_names(registry)
-    row = spark.createDataFrame(
-        [(version, "None", 0.0, preset.DECISION_THRESHOLD, names, "{}", None)],
-        "model_version string, stage string, base_score double, decision_threshold double, "
-        "feature_names array<string>, params string, artifact_uri string",
-    ).withColumn("registered_at", F.current_timestamp()).select(*registry.columns)
-    champion = production_version(registry)
-    gate = spark.createDataFrame([(version, champion, "promote_model")],
+def _promote(spark, data_dir, workspace: Workspace, run: Workspace) -> None:
+    """Make the model of a training run the production model of the workspace:
+    its trees are published before the registry names it."""
+    registry = model_registry(spark, data_dir, workspace)
+    meta, nodes = run.table("model_meta").select(*registry.columns), model_trees(spark, data_dir, workspace)
+    workspace.publish("model_trees", nodes.unionByName(run.table("model_nodes").select(*nodes.columns)))
+    gate = spark.createDataFrame([(meta.first()["model_version"], production_version(registry), "promote_model")],
                                  "challenger_version string, champion_version string, decision string")
-    metrics.promoted_registry(registry.unionByName(row), gate).write.mode("errorifexists").parquet(
-        work_dir(spark, "model_registry"))
+    workspace.publish("model_registry", metrics.promoted_registry(registry.unionByName(meta), gate))
 
 
 def _next_version(registry: DataFrame) -> str:
@@ -695,33 +706,24 @@ def _next_version(registry: DataFrame) -> str:
     return str(max(numbers) + 1) if numbers else "1"
 
 
-def retraining_report(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRESHOLD):
+def retraining_report(spark, data_dir, as_of=AS_OF, threshold=preset.DRIFT_THRESHOLD, workspace=None):
     """Nightly report: features first, then drift and training; the new
     model and the production model are compared on the same test rows."""
-    import datetime as dt
-
-    stored = feature_build(spark, data_dir)
-    checked = drift.drift_flags(drift.psi(drift.time_slices(stored, as_of), edges="own"), threshold)
-    checked = training.persist_to(checked, work_dir(spark, "drift_results"))
-    new = training_run(spark, data_dir, features=stored).first()
-    names = model_feature_names(_t(spark, data_dir, "model_registry"))
-    split = sampling.stratified_split(sampling.feature_matrix(stored, names))
-    test = split.filter(F.col("split") == "test")
-    prod = _production(spark, data_dir)
-    prod_auc = training.exact_auc(training.score_with(prod, test))
-    new_auc = new["test_auc_roc"]
-    decision = "promote_model" if new_auc is not None and new_auc >= prod_auc + preset.PROMOTION_MIN_GAIN \
-        else "skip_promotion"
-    report_date = dt.date.fromisoformat(as_of[:10])
-    out = checked.select("feature", "psi", "drifted", F.lit(new_auc).alias("new_auc"),
-                         F.lit(prod_auc).alias("prod_auc"), F.lit(decision).alias("decision"),
-                         F.lit(report_date).alias("report_date"))
-    path = work_dir(spark, "retraining_report")
-    out.write.mode("errorifexists").parquet(path)
-    if decision == "promote_model":
-        _register_promoted(spark, data_dir, new["model_version"])
+    workspace = workspace or Workspace.of(spark)
+    checked = drift_check(spark, data_dir, as_of, threshold, workspace)
+    stored = fp.published_features(workspace)
+    new_auc = training_run(spark, data_dir, stored).first()["test_auc_roc"]
+    data = _training_inputs(spark, data_dir, stored)
+    prod_auc = training.exact_auc(training.score_with(_production(spark, data_dir, workspace), data.split.filter(F.col("split") == "test")))
+    promote = new_auc is not None and new_auc >= (prod_auc or 0.0) + preset.PROMOTION_MIN_GAIN
+    decision = "promote_model" if promote else "skip_promotion"
+    report = workspace.publish("retraining_report", checked.select(
+        "feature", "psi", "drifted", F.lit(new_auc).alias("new_auc"), F.lit(prod_auc).alias("prod_auc"), F.lit(decision).alias("decision"),
+        F.lit(as_of[:10]).cast("date").alias("report_date")))
+    if promote:
+        _promote(spark, data_dir, workspace, data.run)
     log.warning("retraining report: new_auc=%s prod_auc=%s decision=%s", new_auc, prod_auc, decision)
-    return spark.read.parquet(path)
+    return report
 
 
 # ---------------------------------------------------------------- further reports
@@ -735,7 +737,7 @@ def customer_risk_scores(spark, data_dir):
     """Score every customer's latest snapshot with the production model:
     probability, decision, tier and top risk factors, one row per customer."""
     ens, label = production_model(spark, data_dir)
-    thr = _decision_threshold(spark, ens.version)
+    thr = _decision_threshold(ens)
     latest = fp.latest_snapshots(feature_table(spark, data_dir))
     m = sampling.feature_matrix(latest, ens.feature_names).join(latest.select("event_id", "customer_id",
                                                                               "event_timestamp"), "event_id")
@@ -746,3 +748,38 @@ def customer_risk_scores(spark, data_dir):
         (p >= F.lit(thr)).alias("churn_prediction"), fx.risk_tier(p).alias("risk_tier"),
         trees.top_factors("contributions", "features", ens.feature_names, preset.TOP_FACTORS).alias("top_risk_factors"),
         F.lit(label).alias("model_version"))
+
+
+def revenue_at_risk(spark, data_dir, workspace=None):
+    """Daily run: take in new events, publish the refreshed feature table, and
+    report the monthly charges at risk per plan and contract from it."""
+    workspace = workspace or Workspace.of(spark)
+    feature_refresh_incremental(spark, data_dir, workspace)
+    ens, _ = production_model(spark, data_dir, workspace)
+    latest = fp.latest_snapshots(fp.published_features(workspace))
+    rows = latest.select("plan_encoded", "contract_encoded", "monthly_charges", sampling.feature_vector(ens.feature_names).alias("features"))
+    p = trees.probability(F.col("margins")[0])
+    return trees.with_margins(rows, {ens.version: ens}).withColumn("p", p).groupBy("plan_encoded", "contract_encoded").agg(
+        F.count("*").alias("customers"), F.sum("monthly_charges").alias("monthly_charges"),
+        F.sum(F.col("p") * F.col("monthly_charges")).alias("revenue_at_risk"), F.avg("p").alias("mean_probability"))
+
+
+def model_rollout(spark, data_dir, workspace=None):
+    """Put the promotion decision into effect and count how the risk tiers of
+    all valid requests change with the version then in production."""
+    workspace = workspace or Workspace.of(spark)
+    before = production_version(model_registry(spark, data_dir, workspace))
+    promotion_gate(spark, data_dir, workspace=workspace)
+    current, _ = production_model(spark, data_dir, workspace)
+    models = {current.version: current}
+    if before is not None and before != current.version:
+        models |= trees.load_ensembles(model_trees(spark, data_dir, workspace), model_registry(spark, data_dir, workspace), [before])
+    rows = trees.with_margins(scoring.serving_features(_t(spark, data_dir, "scoring_requests"), current.feature_names), models)
+    order = sorted(models)
+    new = trees.probability(F.col("margins")[order.index(current.version)])
+    old = F.lit(None).cast("double") if before is None else trees.probability(F.col("margins")[order.index(before)])
+    return (rows.select(old.alias("old"), new.alias("new"))
+            .groupBy(fx.risk_tier("old").alias("previous_tier"), fx.risk_tier("new").alias("current_tier"))
+            .agg(F.count("*").alias("requests"), F.avg(F.col("new") - F.col("old")).alias("mean_change"))
+            .select("previous_tier", "current_tier", F.lit(before).cast("string").alias("previous_version"),
+                    F.lit(current.version).alias("current_version"), "requests", "mean_change"))

@@ -22,16 +22,19 @@ def seeded_hash(col: str | Column, seed: int = preset.SEED) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
-def feature_matrix(features: DataFrame, names: list[str] = preset.FEATURES, label: str = preset.LABEL,
-                   id_col: str = "event_id") -> DataFrame:
-    """features = the named columns as doubles in order, NULL and NaN as 0.0;
-    label = the label as a double."""
+def feature_vector(names: list[str] = preset.FEATURES) -> Column:
+    """The named columns as doubles in order, NULL and NaN as 0.0."""
     def clean(name):
         c = F.col(name).cast("double")
         return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
 
-    return features.select(id_col, F.array(*[clean(n) for n in names]).alias("features"),
-                           F.col(label).cast("double").alias("label"))
+    return F.array(*[clean(n) for n in names])
+
+
+def feature_matrix(features: DataFrame, names: list[str] = preset.FEATURES, label: str = preset.LABEL,
+                   id_col: str = "event_id") -> DataFrame:
+    """features = the feature vector; label = the label as a double."""
+    return features.select(id_col, feature_vector(names).alias("features"), F.col(label).cast("double").alias("label"))
 
 
 def class_ranks(df: DataFrame, class_col: str = "label", id_col: str = "event_id", seed: int = preset.SEED,

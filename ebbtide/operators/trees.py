@@ -23,7 +23,7 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,11 +48,15 @@ class Ensemble:
     is_leaf: np.ndarray
     roots: np.ndarray
     max_depth: int
+    cover: np.ndarray | None = None
+    decision_threshold: float | None = None
+    # Set when the ensemble is first explained.
     paths: list = field(default_factory=list)
     expected_value: float = 0.0
 
 
-def _build(version: str, base_score: float, names: list[str], nodes: pd.DataFrame) -> Ensemble:
+def build_ensemble(version: str, base_score: float, names: list[str], nodes: pd.DataFrame,
+                   decision_threshold: float | None = None) -> Ensemble:
     nodes = nodes.drop_duplicates(["tree_id", "node_id"]).sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     index = {(t, n): i for i, (t, n) in enumerate(zip(nodes.tree_id, nodes.node_id))}
     pos = {name: i for i, name in enumerate(names)}
@@ -71,22 +75,23 @@ def _build(version: str, base_score: float, names: list[str], nodes: pd.DataFram
         yes=child("yes_child"), no=child("no_child"), missing=child("missing_child"),
         leaf_value=nodes.leaf_value.fillna(0.0).to_numpy(dtype=np.float64), is_leaf=is_leaf,
         roots=np.array([index[(t, 0)] for t in sorted(nodes.tree_id.unique())], dtype=np.int64), max_depth=0,
+        cover=nodes.cover.to_numpy(dtype=np.float64), decision_threshold=decision_threshold,
     )
-    cover = nodes.cover.to_numpy(dtype=np.float64)
-    _extract_paths(ens, cover)
+    level = ens.roots
+    while len(inner := level[~ens.is_leaf[level]]):
+        level = np.concatenate([ens.yes[inner], ens.no[inner]])
+        ens.max_depth += 1
     return ens
 
 
-def _extract_paths(ens: Ensemble, cover: np.ndarray) -> None:
+def _extract_paths(ens: Ensemble) -> None:
     """Root-to-leaf paths with per-feature cover fractions; sets the expected value."""
-    expected = 0.0
-    depth = 0
+    expected, cover = 0.0, ens.cover
     for root in ens.roots:
         stack = [(int(root), [])]
         while stack:
             node, edges = stack.pop()
             if ens.is_leaf[node]:
-                depth = max(depth, len(edges))
                 feats: dict[int, list] = {}
                 for split, kid, frac in edges:
                     feats.setdefault(int(ens.feature[split]), []).append((split, kid, frac))
@@ -105,7 +110,6 @@ def _extract_paths(ens: Ensemble, cover: np.ndarray) -> None:
                 frac = cover[kid] / total if total > 0 else 0.5
                 stack.append((kid, edges + [(node, kid, frac)]))
     ens.expected_value = expected
-    ens.max_depth = depth
 
 
 def _shapley_table(z: np.ndarray) -> np.ndarray:
@@ -140,13 +144,13 @@ def load_ensembles(model_trees: DataFrame, registry: DataFrame, versions: list[s
     if n > max_nodes:
         raise ValueError(f"{n} tree nodes exceed the collect limit of {max_nodes}")
     nodes = trees.toPandas()
-    reg = registry.select("model_version", "base_score", "feature_names").toPandas()
+    threshold = F.col("decision_threshold") if "decision_threshold" in registry.columns else F.lit(None)
+    reg = {r["model_version"]: r for r in registry.select("model_version", "base_score", "feature_names", threshold.cast("double").alias("threshold")).collect()}
     out = {}
     for version, group in nodes.groupby("model_version"):
-        row = reg[reg.model_version == version]
-        if row.empty:
-            continue
-        out[version] = _build(version, float(row.base_score.iloc[0]), list(row.feature_names.iloc[0]), group)
+        if version in reg:
+            row = reg[version]
+            out[version] = build_ensemble(version, row["base_score"], row["feature_names"], group, row["threshold"])
     return out
 
 
@@ -175,6 +179,8 @@ def margins(ens: Ensemble, x: np.ndarray) -> np.ndarray:
 
 def attributions(ens: Ensemble, x: np.ndarray) -> tuple[np.ndarray, float]:
     """Per-feature Shapley contributions [rows, features] and the base value."""
+    if not ens.paths:
+        _extract_paths(ens)
     n = x.shape[0]
     contrib = np.zeros((n, len(ens.feature_names)))
     splits = np.flatnonzero(~ens.is_leaf)
@@ -198,28 +204,33 @@ def attributions(ens: Ensemble, x: np.ndarray) -> tuple[np.ndarray, float]:
     return contrib, ens.base_score + ens.expected_value
 
 
-def score_versions(features: DataFrame, ensembles: dict[str, Ensemble], features_col: str = "features",
-                   keep: list[str] = ("event_id",)) -> DataFrame:
-    """One row per (input row, version): margin and probability 1/(1+e^-margin)."""
+def with_margins(features: DataFrame, ensembles: dict[str, Ensemble], features_col: str = "features") -> DataFrame:
+    """Add margins: one per ensemble, in order of their names."""
     spark = features.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(ensembles)
-    versions = sorted(ensembles)
+    bc = spark.sparkContext.broadcast([ensembles[v] for v in sorted(ensembles)])
     width = len(next(iter(ensembles.values())).feature_names) if ensembles else 0
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def _margins(col: pd.Series) -> pd.Series:
         x = _matrix(col, width)
-        ens = bc.value
-        m = np.column_stack([margins(ens[v], x) for v in versions]) if len(x) else np.zeros((0, len(versions)))
-        return pd.Series(list(m))
-
-    scored = features.select(*keep, F.posexplode(_margins(F.col(features_col))).alias("_i", "margin"))
-    names = F.array(*[F.lit(v) for v in versions])
-    return scored.select(
-        *keep, F.element_at(names, F.col("_i") + 1).alias("model_version"), "margin",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("probability"),
-    )
+        return pd.Series(list(np.column_stack([margins(e, x) for e in bc.value])) if len(x) and bc.value else [[]] * len(x))
+
+    return features.withColumn("margins", _margins(F.col(features_col)))
+
+
+def probability(margin: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def score_versions(features: DataFrame, ensembles: dict[str, Ensemble], features_col: str = "features",
+                   keep: list[str] = ("event_id",)) -> DataFrame:
+    """One row per (input row, version): margin and probability 1/(1+e^-margin)."""
+    scored = with_margins(features.select(*{*keep, features_col}), ensembles, features_col)
+    scored = scored.select(*keep, F.posexplode("margins").alias("_i", "margin"))
+    names = F.array(*[F.lit(v) for v in sorted(ensembles)])
+    return scored.select(*keep, F.element_at(names, F.col("_i") + 1).alias("model_version"), "margin",
+                         probability(F.col("margin")).alias("probability"))
 
 
 def explain(features: DataFrame, ens: Ensemble, features_col: str = "features",

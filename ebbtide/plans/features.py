@@ -16,6 +16,7 @@ from ebbtide import preset
 from ebbtide.functions import features as fx
 from ebbtide.functions.parse import number_text, typed_attributes
 from ebbtide.operators.history import add_history_features
+from ebbtide.sources.published import Workspace
 from ebbtide.sources.tables import computed_once
 
 log = logging.getLogger(__name__)
@@ -131,24 +132,26 @@ def customer_bucket(buckets: int = CUSTOMER_BUCKETS):
     return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(buckets)).cast("int")
 
 
-def write_feature_table(features: DataFrame, path: str, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
-    """Store the feature table at ``path`` -- a new folder, so every run
-    publishes a complete fresh table and never deletes an earlier one -- and
-    report its profile, computed from the written files in one aggregate.
-    """
+#: Name of the feature table in a workspace.
+TABLE = "features"
+
+
+def publish_features(features: DataFrame, workspace: Workspace, parts: list[int] | None = None) -> DataFrame:
+    """Replace the published feature table (or only the customer buckets
+    ``parts``) and log its profile, computed from the published files."""
     # Rebalance on the bucket so each task writes few bucket folders (AQE
     # splits large buckets), instead of every task writing every bucket.
-    (features.withColumn(BUCKET, customer_bucket(buckets)).hint("rebalance", BUCKET)
-     .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
-    stored = read_feature_table(features.sparkSession, path)
+    workspace.publish(TABLE, features.withColumn(BUCKET, customer_bucket()).hint("rebalance", BUCKET), BUCKET, parts)
+    stored = published_features(workspace)
     prof = dataset_profile(stored).first()
-    log.warning("feature table written: rows=%s churn_rate=%s", prof["rows"], prof["churn_rate"])
+    log.warning("feature table published: rows=%s churn_rate=%s", prof["rows"], prof["churn_rate"])
     return stored
 
 
-def read_feature_table(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
-
+def published_features(workspace: Workspace) -> DataFrame | None:
+    """The feature table that later jobs read; None before the first build."""
+    stored = workspace.table(TABLE, BUCKET)
+    return None if stored is None else stored.select(*FEATURE_TABLE_COLUMNS)
 
 
 def latest_snapshots(features: DataFrame, key: str = "customer_id", ts: str = "event_timestamp",

@@ -3,17 +3,18 @@
 Late events change the windows and previous charges of a customer's later
 snapshots, so every snapshot of an affected customer is recomputed from all of
 that customer's raw rows; other customers' rows are untouched. Only the hash
-buckets holding affected customers are rewritten: they are staged first (a
-table cannot be overwritten while it is read), then swapped in with a dynamic
-partition overwrite.
+buckets holding affected customers are written anew; publishing them replaces
+those buckets at once, and a refresh that fails changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ebbtide.plans.features import (BUCKET, CUSTOMER_BUCKETS, FEATURE_TABLE_COLUMNS, build_features,
-                                    customer_bucket)
+from ebbtide.plans.features import (BUCKET, FEATURE_TABLE_COLUMNS, TABLE, build_features, customer_bucket, publish_features,
+                                    published_features)
+from ebbtide.sources.published import Workspace
 
 
 def recompute_affected(raw_all: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,23 +24,15 @@ def recompute_affected(raw_all: DataFrame, added: DataFrame) -> tuple[DataFrame,
     return affected, build_features(rows)
 
 
-def refresh_feature_table(raw_all: DataFrame, added: DataFrame, table_path: str, staging_path: str,
-                          buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
-    """Merge recomputed rows of affected customers into the bucketed table.
+def refresh_feature_table(raw_all: DataFrame, added: DataFrame, workspace: Workspace) -> DataFrame:
+    """Bring the published feature table up to date.
 
     raw_all: every raw row including the added ones; added: rows just appended.
-    The staging folder must be new. Only the bucket folders of the stored
-    table that hold affected customers are replaced -- that replacement is
-    the refresh itself; other buckets are left as they are.
     """
-    spark = raw_all.sparkSession
     affected, recomputed = recompute_affected(raw_all, added)
-    touched = affected.select(customer_bucket(buckets).alias(BUCKET)).distinct()
-    stored = spark.read.parquet(table_path)
-    kept = (stored.join(touched, BUCKET, "left_semi")
-            .join(affected, "customer_id", "left_anti").select(*FEATURE_TABLE_COLUMNS, BUCKET))
-    fresh = recomputed.withColumn(BUCKET, customer_bucket(buckets))
-    kept.unionByName(fresh).hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table_path))
-    return spark.read.parquet(table_path).select(*FEATURE_TABLE_COLUMNS)
+    touched = [r[0] for r in affected.select(customer_bucket().alias(BUCKET)).distinct().collect()]  # at most CUSTOMER_BUCKETS
+    if not touched:
+        return published_features(workspace)
+    stored = workspace.table(TABLE, BUCKET).filter(F.col(BUCKET).isin(touched))
+    kept = stored.join(affected, "customer_id", "left_anti").select(*FEATURE_TABLE_COLUMNS)
+    return publish_features(kept.unionByName(recomputed), workspace, touched)
