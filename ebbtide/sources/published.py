@@ -11,6 +11,7 @@ the new version then names them, and the others are read from earlier versions.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable
 
@@ -47,7 +48,7 @@ class Workspace:
         """The published table, or None if there is none yet."""
         versions, taken, found = self._versions(name), [], None
         for version in versions:
-            files = self.spark.read.parquet(version["folder"])
+            files = self.spark.read.parquet(os.path.join(self.folder, name, version["folder"]))
             if taken:
                 files = files.filter(~F.col(partition).isin(taken))
             if version["parts"] is not None:
@@ -60,9 +61,9 @@ class Workspace:
 
     def publish(self, name: str, rows: DataFrame, partition: str | None = None, parts: list[int] | None = None) -> DataFrame:
         """Replace the table (or only its partitions ``parts``) by ``rows``."""
-        folder = f"{self.folder}/{name}/data-{uuid.uuid4().hex}"
+        folder = f"data-{uuid.uuid4().hex}"
         writer = rows.write.partitionBy(partition) if partition else rows.write
-        writer.parquet(folder)
+        writer.parquet(os.path.join(self.folder, name, folder))
         known = self._versions(name)
         entry = [(known[0]["number"] + 1 if known else 0, folder, parts)]
         self.spark.createDataFrame(entry, _LOG).coalesce(1).write.mode("append").parquet(f"{self.folder}/{name}/versions")

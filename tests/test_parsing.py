@@ -13,6 +13,7 @@ from ebbtide import jobs
 from ebbtide.operators import model_store
 from ebbtide.plans import features, scoring
 from ebbtide.sources import broker
+from ebbtide.sources.published import Workspace
 
 EVENT_ID = "00000000-0000-4000-8000-00000000000a"
 
@@ -55,9 +56,10 @@ def test_message_bodies(spark):
 
 
 def test_scoring_without_a_registry(spark, sf_dir, scratch):
-    model, label = jobs.production_model(spark, sf_dir)
+    space = Workspace(spark, os.path.join(scratch, "space"))
+    model, label = jobs.production_model(spark, sf_dir, space)
     assert label == model.version
     spark.read.parquet(os.path.join(sf_dir, "scoring_requests.parquet")).write.parquet(os.path.join(scratch, "scoring_requests.parquet"))
-    scored = jobs.batch_score(spark, scratch)
+    scored = jobs.batch_score(spark, scratch, space)
     served = scored.filter("error is null").select("model_version").distinct().collect()
     assert [r.model_version for r in served] == [model_store.LOCAL_LABEL]
