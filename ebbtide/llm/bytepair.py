@@ -1,12 +1,12 @@
 """Byte-level byte-pair encoding and decoding.
 
-The merge ranks are compiled, as texts need it, into a finite-state transducer
-that reads a piece of text byte by byte. One state holds every way to go on:
-the tokens settled but not yet written, and the token begun. Two tokens may
-stand side by side only if merging their joined bytes gives them back; so each
-prefix has one encoding, and the ways still open agree on all tokens but the
-last few. What they agree on is written at once. The lookahead is at most the
-longest token. States and moves are made on first use and kept.
+The merge ranks are compiled, as texts need it, into a transducer that reads a
+piece of text byte by byte. Its states are the beginnings of tokens. Two tokens
+may stand side by side only if merging their joined bytes gives them back; so
+each prefix has one encoding. Where the bytes go on with no token, the longest
+one read that may follow the last is written; the lookahead is at most the
+longest token, and only where no token fits is the last one taken back. Which
+tokens may follow each other is worked out on first use and kept.
 
 A rank file has one line per token: its bytes in base 64, a blank, its id.
 
@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,23 +39,18 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encoder of single pieces; a bounded number of states is kept."""
+    """Encoder of single pieces. Its states are the beginnings of tokens, so
+    their number depends on the vocabulary alone, however many texts are read."""
 
-    MAX_STATES = 200_000
+    MAX_PAIRS = 200_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.halves: dict[int, tuple[int, ...] | None] = {}
+        self.shorter: dict[int, int | None] = {}
         self.fits: dict[tuple[int, int], bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        #: A way to go on: (last settled token, tokens to write, bytes of the token begun).
-        start = ((-1, (), b""),)
-        self.numbers, self.ways, self.moves = {start: 0}, [start], [{}]
-        self.rests: list[tuple[int, ...]] = [()]
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; none for a single byte."""
@@ -99,49 +95,52 @@ class Transducer:
             self.fits[key] = fits
         return fits
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that are now certain."""
-        ways = []
-        for last, unwritten, begun in self.ways[state]:
-            begun += bytes((byte,))
-            token = self.ranks.get(begun)
-            if token is not None and self._may_follow(last, token):
-                ways.append((token, (*unwritten, token), b""))
-            if begun in self.beginnings:
-                ways.append((last, unwritten, begun))
-        written = ways[0][1]
-        for _, unwritten, _ in ways:
-            while written != unwritten[:len(written)]:
-                written = written[:-1]
-        if settled := len(written):
-            ways = [(last, unwritten[settled:], begun) for last, unwritten, begun in ways]
-        ways = tuple(ways)
-        number = self.numbers.get(ways)
-        if number is None:
-            number = self.numbers[ways] = len(self.ways)
-            self.ways.append(ways)
-            self.moves.append({})
-            self.rests.append(next(unwritten for _, unwritten, begun in ways if not begun))
-        self.moves[state][byte] = number, written
-        return number, written
-
-    def encode(self, data: bytes) -> tuple[int, ...]:
-        if data in self.ranks:
-            return (self.ranks[data],)
-        if len(self.ways) > self.MAX_STATES:
-            self._forget()
-        state, out = 0, []
-        for byte in data:
-            state, written = self.moves[state].get(byte) or self._move(state, byte)
-            if written:
-                out += written
-        return (*out, *self.rests[state])
+    def _shorter(self, token: int) -> int | None:
+        """The longest token that ``token`` begins with."""
+        if token not in self.shorter:
+            data = self.tokens[token]
+            self.shorter[token] = next((self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ranks), None)
+        return self.shorter[token]
+
+    def encode(self, data: bytes) -> list[int]:
+        ranks, beginnings, fits, tokens = self.ranks, self.beginnings, self.fits, self.tokens
+        if data in ranks:
+            return [ranks[data]]
+        if len(fits) > self.MAX_PAIRS:
+            fits.clear()
+        out, last, at, dead, size = [], -1, 0, set(), len(data)
+        while at < size:
+            # Move from state to state while the bytes go on with some token.
+            end = at + 1
+            read = data[at:end]
+            token = ranks[read]
+            while end < size and read in beginnings:
+                end += 1
+                read = data[at:end]
+                token = ranks.get(read, token)
+            while True:
+                while token is not None:
+                    fit = fits.get((last, token))
+                    if (self._may_follow(last, token) if fit is None else fit) and at + len(tokens[token]) not in dead:
+                        break
+                    token = self._shorter(token)
+                if token is not None:
+                    break
+                # No token goes on from here: take the last one back for a shorter one.
+                dead.add(at)
+                at -= len(tokens[last])
+                token = self._shorter(out.pop())
+                last = out[-1] if out else -1
+            out.append(token)
+            last = token
+            at += len(tokens[token])
+        return out
 
 
 class Encoder(dict):
     """Token ids of texts. As a dictionary it remembers the pieces seen last."""
 
-    MAX_PIECES = 300_000
+    MAX_PIECES = 150_000
     _ready: dict[int, Encoder] = {}
 
     def __init__(self, lines: bytes):
@@ -160,7 +159,8 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.MAX_PIECES:
             self.clear()
-        ids = np.array(self.transducer.encode(piece.encode("utf-8")), "<u4").tobytes()
+        found = self.transducer.encode(piece.encode("utf-8"))
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(piece) <= 64:
             self[piece] = ids
         return ids
@@ -170,17 +170,13 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.pieces(text)))
 
 
-def decoded(ids: Iterable[int], tokens: dict[int, bytes], step: int = 4096) -> Iterator[str]:
-    """The text of a stream of ids in parts. A character whose bytes are spread
-    over tokens is held back until it is whole; broken bytes become U+FFFD."""
+def decoded(ids: list[int], tokens: dict[int, bytes], step: int = 4096) -> Iterator[str]:
+    """The text of ids in parts. A character whose bytes are spread over two
+    parts is held back until it is whole; broken bytes become U+FFFD."""
     characters = codecs.getincrementaldecoder("utf-8")("replace")
-    waiting: list[bytes] = []
-    for token in ids:
-        waiting.append(tokens[token])
-        if len(waiting) >= step:
-            yield characters.decode(b"".join(waiting))
-            waiting = []
-    yield characters.decode(b"".join(waiting), final=True)
+    for start in range(0, len(ids), step):
+        yield characters.decode(b"".join(map(tokens.__getitem__, ids[start:start + step])))
+    yield characters.decode(b"", final=True)
 
 
 def _shared_ranks(spark, path: str):
