@@ -12,13 +12,14 @@ article are the main text although a neighbour has some of them too. Comparison
 decides about the pages that mark no article.
 
 Class names, ids and roles are free text, so they speak less clearly than tags.
-They count only as a whole ("sidebar", not "has-sidebar"), and never on the page
-or the main part itself. An element so named that holds an article goes only if
-another article stands outside such elements: it is then a list of comments or
-related articles, and else the frame around the page's own article.
-
-Pages are range-partitioned by host and path, so a very large host is spread
-over many tasks. The first page of a partition is compared with the page after it.
+They count only as a whole ("sidebar", not "has-sidebar"), and never on the page,
+the main part, a heading or parts of program code. An element so named that
+holds an article goes only if another article stands outside such elements: it
+is then a list of comments or related articles, and else the frame around the
+page's own article. The same holds for a form, which may enclose the whole page.
+Inside an article ids are mere link targets, and names of one common word
+("related", "notice") only confirm what the comparison finds: such lines go if
+the neighbour has them too, or if there is no neighbour to ask.
 
 Defined results: null and empty html give an empty text; a page without a
 neighbour on its host keeps its lines; pages with the very same lines are copies
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 from ebbtide.session import ship_package
 
 #: Elements whose text is never main text, wherever they stand.
-ASIDE_TAGS = frozenset("nav header footer aside form button select textarea script style noscript template svg iframe head dialog".split())
+ASIDE_TAGS = frozenset("nav header footer aside button select textarea script style noscript template svg iframe head dialog".split())
 #: Class names, ids and roles that mark such text on other elements.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement sponsored promo banner cookie cookies consent notice newsletter subscribe popup modal "
@@ -49,9 +50,13 @@ ASIDE_NAMES = frozenset(
     "site-header site-footer site-nav site-navigation main-nav main-navigation main-menu nav-bar nav-links nav-menu post-navigation "
     "left-sidebar right-sidebar sidebar-left sidebar-right related-articles related-links related-posts share-buttons share-links "
     "social-icons social-links social-share comment-body comment-form comment-list comment-respond comments-area comments-section".split())
+#: Names that leave a doubt on an element inside an article.
+DOUBTFUL_NAMES = frozenset("banner breadcrumb breadcrumbs complementary contentinfo footer menu nav navigation notice promo related search "
+                           "share sidebar social".split())
 MAIN_TAGS = frozenset(("article", "main"))
 #: Elements whose names say nothing about their text.
-FRAME_TAGS = frozenset(("html", "body", "main"))
+FRAME_TAGS = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
+CODE_TAGS = frozenset(("pre", "code"))
 #: Elements that do not end a line of text.
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                         "small span strike strong sub sup time tt u var wbr".split())
@@ -60,15 +65,16 @@ PARAGRAPH_TAGS = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 
 
 class Named:
-    """An element with one of ``ASIDE_NAMES``."""
+    """A form, or an element with one of ``ASIDE_NAMES``."""
 
-    def __init__(self, is_article: bool):
-        self.is_article = is_article
+    def __init__(self, is_article: bool, is_form: bool = False, doubtful: bool = False):
+        self.is_article, self.is_form, self.doubtful = is_article, is_form, doubtful
         self.holds_article = False
 
 
 class Lines(HTMLParser):
-    """Lines of text outside template elements: (text, inside a marked article)."""
+    """Lines of text outside template elements: (text, inside a marked article);
+    None in place of the latter means that the comparison is to decide."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -86,17 +92,25 @@ class Lines(HTMLParser):
             self.found.append((self.text, self.open[-1][2]))
             self.text = []
 
-    def _settled(self) -> list[tuple[str, bool]]:
+    def _settled(self) -> list[tuple[str, bool | None]]:
         """The lines, now that it is known which named elements hold an article."""
         plain = {mark for pieces, mark in self.found if any(not named and not text.isspace() for text, named in pieces)}
-
-        def stays(named: tuple[Named, ...]) -> bool:
-            return all(n.holds_article and (n.is_article or "article" not in plain) for n in named)
-
         # Articles in named elements only may be comments on a text without a mark.
         sure = plain != {""}
-        lines = ((" ".join("".join(text for text, named in pieces if stays(named)).split()), sure and mark != "") for pieces, mark in self.found)
-        return [line for line in lines if line[0]]
+
+        def lines(forms: bool) -> Iterator[tuple[str, bool | None]]:
+            for pieces, mark in self.found:
+                kept, doubt = [], False
+                for text, named in pieces:
+                    against = [n for n in named if not (n.holds_article and (n.is_article or "article" not in plain) or forms and n.is_form)]
+                    if not against or mark != "" and all(n.doubtful for n in against):
+                        kept.append(text)
+                        doubt = doubt or bool(against) and not text.isspace()
+                if text := " ".join("".join(kept).split()):
+                    yield text, None if doubt else sure and mark != ""
+
+        # A page may be one form as a whole.
+        return list(lines(False)) or list(lines(True))
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE_TAGS:
@@ -112,16 +126,21 @@ class Lines(HTMLParser):
         _, aside, mark, named = around = self.open[-1]
         # An article's own heading block belongs to it.
         aside = aside or tag in ASIDE_TAGS and not (tag == "header" and mark != "")
-        if attrs and not aside and tag not in FRAME_TAGS:
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().replace("_", "-")
-            if not ASIDE_NAMES.isdisjoint(names.split()):
+        if tag == "form" and not aside:
+            named = (*named, Named(False, is_form=True))
+        elif attrs and not aside and tag not in FRAME_TAGS:
+            kinds = ("class", "role") if mark else ("class", "id", "role")
+            found = ASIDE_NAMES.intersection(" ".join(v for k, v in attrs if v and k in kinds).lower().replace("_", "-").split())
+            if mark:
+                found -= {"header"}
+            if found and CODE_TAGS.isdisjoint(element[0] for element in self.open):
                 # An article within another one is a comment or a related text.
-                named = (*named, Named(tag == "article" and mark != "article"))
+                named = (*named, Named(tag == "article" and mark != "article", doubtful=found <= DOUBTFUL_NAMES))
         if tag in MAIN_TAGS and not aside:
             mark = "article" if "article" in (tag, mark) else tag
             for element in named:
                 element.holds_article = True
-        if tag not in INLINE_TAGS or (aside, named) != (around[1], around[3]):
+        if tag not in INLINE_TAGS or tag in CODE_TAGS or (aside, named) != (around[1], around[3]):
             self.open.append((tag, aside, mark, named))
 
     def handle_startendtag(self, tag, attrs):
@@ -169,17 +188,17 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return shared
 
 
-def main_lines(lines: list[tuple[str, bool]], *neighbours: list[tuple[str, bool]] | None) -> list[str]:
-    """The lines of the marked article; where none is marked, those that the
-    first neighbour that is no copy does not share."""
-    own = [text for text, _ in lines]
-    if any(marked for _, marked in lines):
-        return [text for text, marked in lines if marked]
-    for other in neighbours:
-        if other is not None and (texts := [text for text, _ in other]) != own:
-            shared = common_lines(own, texts)
-            return [text for i, text in enumerate(own) if i not in shared]
-    return own
+def main_lines(lines: list[tuple[str, bool | None]], *neighbours: list[tuple[str, bool | None]] | None) -> list[str]:
+    """The lines of the marked article without doubtful ones that the first
+    neighbour that is no copy shares; where no article is marked, all lines that
+    it does not share."""
+    own, marks = [text for text, _ in lines], [mark for _, mark in lines]
+    marked, shared = any(mark is not False for mark in marks), None
+    if not marked or None in marks:
+        shared = next((common_lines(own, texts) for other in neighbours if other is not None and (texts := [text for text, _ in other]) != own), None)
+    if not marked:
+        return [text for i, text in enumerate(own) if i not in (shared or ())]
+    return [text for i, (text, mark) in enumerate(lines) if mark or mark is None and shared is not None and i not in shared]
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -59,6 +59,26 @@ def test_names_of_elements_do_not_hide_the_article(html):
     assert pages.main_lines(pages.Lines(html).lines) == ["Text"]
 
 
+@pytest.mark.parametrize("html, lines", [
+    ('<article><h2 id="navigation">Finding the way</h2>Text<h2 id="related" class="related">Related work</h2></article>', ["Finding the way", "Text", "Related work"]),
+    ('<article><div class="header"><h1>Title</h1></div>Text</article>', ["Title", "Text"]),
+    ('<article>Text<section id="search">How to search</section></article>', ["Text", "How to search"]),
+    ('<article><pre><code>x = 1 <span class="token comment"># one</span></code></pre>and <code><span class="comment">#</span></code></article>', ["x = 1 # one", "and #"]),
+    ('<form><nav>Menu</nav><article>Text<form>Send</form></article><button>Go</button></form>', ["Text"]),
+    ('<form action="/"><nav>Menu</nav><p>Text<button>Go</button></form>', ["Text"]),
+    ('<p>Text</p><form>Your name</form>', ["Text"]),
+])
+def test_parts_of_an_article_stay(html, lines):
+    assert pages.main_lines(pages.Lines(html).lines) == lines
+
+
+def test_comparison_decides_about_doubtful_parts_of_an_article():
+    page = '<article><p>{}</p><div class="notice">{}</div><div class="related">Read more</div></article>'
+    a, b = (pages.Lines(page.format(*texts)).lines for texts in (("One", "A notice of the death of a poet"), ("Two", "Shop closed")))
+    assert pages.main_lines(a, None, b) == ["One", "A notice of the death of a poet"]
+    assert pages.main_lines(a) == ["One"]
+
+
 def test_articles_among_comments_do_not_hide_a_text_without_a_mark():
     html = '<div>Text</div><div id="comments"><article class="comment-body">Me too</article></div>'
     assert pages.main_lines(pages.Lines(html).lines)[0] == "Text"
