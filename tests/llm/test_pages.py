@@ -95,16 +95,44 @@ def test_cheapest_flow_keeps_what_fits():
     assert [sum(v for (_, j), v in flow.items() if j == k) for k in range(3)] == [50, 50, 50]
 
 
-def test_resharding(spark, documents):
-    docs = documents(*["x" * (n % 97) for n in range(4000)], None, "y" * 3000)
-    rows = sharding.reshard(docs, F.col("doc_id") % 3, 5, new_folder(spark, "test-shards")).collect()
-    assert len(rows) == 4002
+def _shards(rows):
     shards: dict[int, list] = {}
     for r in rows:
         shards.setdefault(r.shard, []).append(r)
+    assert all(sorted(r.slot for r in part) == list(range(len(part))) for part in shards.values())
+    return shards
+
+
+@pytest.mark.parametrize("block_rows", [1_000_000, 40])
+def test_resharding(spark, documents, block_rows):
+    docs = documents(*[f"{n if n > 300 else n // 2} " + "x" * (n % 97) for n in range(4000)], None, *["y" * 300] * 90)
+    rows = sharding.reshard(docs, F.col("doc_id") % 3, 5, new_folder(spark, "test-shards"), block_rows=block_rows).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(4091))
+    shards = _shards(rows)
     sizes = [sum(r["size"] for r in part) for part in shards.values()]
     assert len(shards) == 5 and max(sizes) - min(sizes) < 0.01 * max(sizes)
-    assert all(sorted(r.slot for r in part) == list(range(len(part))) for part in shards.values())
+    assert len({(r.text or "", r.shard) for r in rows}) == len({r.text or "" for r in rows})
     stayed = sum(r["size"] for r in rows if r.shard == r.old_shard)
-    assert stayed > 0.58 * sum(sizes)
+    assert stayed > 0.55 * sum(sizes)
     assert sharding.reshard(documents(), F.lit(0), 5, new_folder(spark, "test-shards")).count() == 0
+
+
+def test_files_that_keep_their_rows_are_not_written(spark, documents):
+    # Shards 0 to 2 are full, shard 3 holds twice as much, shard 4 is new.
+    docs = documents(*[f"{n} " + "x" * 50 for n in range(5000)]).withColumns({"Size": F.lit("own"), "shard": F.lit("own"), "_block": F.lit(1)})
+    old = F.least(F.floor(F.col("doc_id") / 1000), F.lit(3))
+    path = new_folder(spark, "test-shards")
+    found = sharding.reshard(docs, old, 5, path)
+    rows = found.collect()
+    assert {r.old_shard for r in spark.read.parquet(path).select("old_shard").distinct().collect()} <= {0, 1, 2, 3}
+    assert len(rows) == 5000 and len(_shards(rows)) == 5 and {(r.Size_in, r.shard_in) for r in rows} == {("own", "own")}
+
+
+def test_moved_bytes_are_the_fewest():
+    # Blocks of one byte can follow any flow, so the cheapest one is reached exactly.
+    for old in ([9, 1, 2], [4, 4, 4], [0, 0, 12], [12], [3, 3, 3, 3]):
+        blocks = [(i, b, 1) for i, size in enumerate(old) for b in range(size)]
+        placed = sharding.place_blocks(blocks, 3)
+        least = sum(old) - sum(min(n, 4) for n in old[:3])
+        assert sum(i != j for (i, _), j in placed.items()) == least
+        assert [list(placed.values()).count(j) for j in range(3)] == [4, 4, 4]
