@@ -47,7 +47,18 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
+        #: Moves by state and byte, and the token that each state completes.
+        self.moves: dict[int, int] = {}
+        self.ends: list[int | None] = [None]
+        for token, rank in ranks.items():
+            state = 0
+            for byte in token:
+                key = state << 8 | byte
+                if key not in self.moves:
+                    self.moves[key] = len(self.ends)
+                    self.ends.append(None)
+                state = self.moves[key]
+            self.ends[state] = rank
         self.halves: dict[int, tuple[int, ...] | None] = {}
         self.shorter: dict[int, int | None] = {}
         self.fits: dict[tuple[int, int], bool] = {}
@@ -103,7 +114,7 @@ class Transducer:
         return self.shorter[token]
 
     def encode(self, data: bytes) -> list[int]:
-        ranks, beginnings, fits, tokens = self.ranks, self.beginnings, self.fits, self.tokens
+        ranks, fits, tokens, move, ends = self.ranks, self.fits, self.tokens, self.moves.get, self.ends
         if data in ranks:
             return [ranks[data]]
         if len(fits) > self.MAX_PAIRS:
@@ -111,13 +122,13 @@ class Transducer:
         out, last, at, dead, size = [], -1, 0, set(), len(data)
         while at < size:
             # Move from state to state while the bytes go on with some token.
-            end = at + 1
-            read = data[at:end]
-            token = ranks[read]
-            while end < size and read in beginnings:
-                end += 1
-                read = data[at:end]
-                token = ranks.get(read, token)
+            state, token = 0, None
+            for byte in data[at:]:
+                state = move(state << 8 | byte)
+                if state is None:
+                    break
+                if ends[state] is not None:
+                    token = ends[state]
             while True:
                 while token is not None:
                     fit = fits.get((last, token))
@@ -138,7 +149,8 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Token ids of texts. As a dictionary it remembers the pieces seen last."""
+    """Token ids of texts. As a dictionary it remembers pieces; when it is full,
+    those used since the last time outlive the others."""
 
     MAX_PIECES = 150_000
     _ready: dict[int, Encoder] = {}
@@ -146,6 +158,7 @@ class Encoder(dict):
     def __init__(self, lines: bytes):
         super().__init__()
         self.transducer = Transducer(read_ranks(lines))
+        self.former: dict[str, bytes] = {}
         self.pieces = regex.compile(SPLIT_PATTERN).findall
 
     @classmethod
@@ -158,7 +171,11 @@ class Encoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.MAX_PIECES:
+            self.former = dict(self)
             self.clear()
+        if (ids := self.former.get(piece)) is not None:
+            self[piece] = ids
+            return ids
         found = self.transducer.encode(piece.encode("utf-8"))
         ids = struct.pack(f"<{len(found)}I", *found)
         if len(piece) <= 64:

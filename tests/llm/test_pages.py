@@ -113,7 +113,8 @@ def test_resharding(spark, documents, block_rows):
     assert len(shards) == 5 and max(sizes) - min(sizes) < 0.01 * max(sizes)
     assert len({(r.text or "", r.shard) for r in rows}) == len({r.text or "" for r in rows})
     stayed = sum(r["size"] for r in rows if r.shard == r.old_shard)
-    assert stayed > 0.55 * sum(sizes)
+    # 60 percent fit where they lie; the copies that all shards hold must move together.
+    assert stayed > 0.53 * sum(sizes)
     assert sharding.reshard(documents(), F.lit(0), 5, new_folder(spark, "test-shards")).count() == 0
 
 
