@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 
 def kafka_event_stream(spark: SparkSession, servers: str, topic: str,
-                       max_offsets_per_trigger: int) -> DataFrame:
+                       max_offsets_per_trigger: int, flush_records: int = 500, flush_delay: str = "30s") -> DataFrame:
     """The snapshot topic as a stream shaped like the broker log table
     (log_partition, log_offset, broker_ts, msg_key, value), from the earliest
-    offset; at most ``max_offsets_per_trigger`` records per micro-batch."""
+    offset; at most ``max_offsets_per_trigger`` records per micro-batch. A batch
+    starts once ``flush_records`` records wait, or ``flush_delay`` after the last
+    one if fewer do."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", "earliest")
-           .option("maxOffsetsPerTrigger", max_offsets_per_trigger).option("failOnDataLoss", "true").load())
+           .option("maxOffsetsPerTrigger", max_offsets_per_trigger).option("failOnDataLoss", "true")
+           .option("minOffsetsPerTrigger", flush_records).option("maxTriggerDelay", flush_delay).load())
     return raw.select(F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
                       F.col("timestamp").alias("broker_ts"), F.col("key").cast("string").alias("msg_key"), "value")
 

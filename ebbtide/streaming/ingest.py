@@ -7,8 +7,11 @@ write) adds nothing: exactly-once results over an at-least-once log.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.sources import broker
 
@@ -38,7 +41,8 @@ def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, quarantine
     must not duplicate); the target table's own events are re-read every batch.
     ``broker.appended_events`` reads the table.
     The default trigger processes what is available and stops; a service
-    would pass e.g. {"processingTime": "30 seconds"}.
+    passes e.g. {"processingTime": "1 second"}, lets the source decide how many
+    records make a batch, and ends with ``stop_ingest``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = broker.decode_messages(broker.distinct_records(batch))
@@ -49,6 +53,14 @@ def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, quarantine
     return writer.start()
 
 
+def stop_ingest(query: StreamingQuery, restart: Callable[[dict], StreamingQuery]) -> None:
+    """Shut a running ingest down without leaving records behind: the query is
+    stopped, and ``restart`` (given a trigger) starts it once more from the same
+    checkpoint to append everything that has arrived."""
+    query.stop()
+    restart({"availableNow": True}).awaitTermination()
+
+
 def start_dedup(stream: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None):
     """Running first delivery and delivery count per event id.
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -157,3 +158,24 @@ def test_stream_dedup_equals_batch_rule(spark, sf_dir):
     cols = ["event_id", "log_partition", "log_offset", "broker_ts", "deliveries"]
     assert got.count() == want.count()
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_shutdown_appends_what_has_arrived(spark, small_dir, scratch):
+    log, src = read_table(spark, small_dir, "event_messages"), os.path.join(scratch, "log")
+    halves = log.withColumn("half", F.col("log_offset") % 2)
+    halves.filter("half = 0").drop("half").write.parquet(src)
+    table, checkpoint, quarantine = (os.path.join(scratch, n) for n in ("raw", "ckpt", "q"))
+
+    def start(trigger):
+        return streaming.start_ingest(streaming.file_stream(spark, src, log.schema), table, checkpoint, quarantine, trigger=trigger)
+
+    query = start({"processingTime": "1 hour"})  # the next batch would come in an hour
+    deadline = time.monotonic() + 60
+    while not query.lastProgress and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert query.lastProgress["numInputRows"] > 0
+    halves.filter("half = 1").drop("half").write.mode("append").parquet(src)
+    streaming.stop_ingest(query, start)
+    want = broker.decode_events(log).filter("reject_reason is null").select("event_id").distinct()
+    got = broker.appended_events(spark.read.parquet(table)).select("event_id")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0

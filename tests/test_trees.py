@@ -105,3 +105,14 @@ def test_top_factors_order_and_shape(spark, sf_dir):
         assert mags == sorted(mags, reverse=True)
         for e in f:
             assert e["direction"] == ("increases_churn_risk" if e["impact"] > 0 else "decreases_churn_risk") or e["impact"] == 0
+
+
+def test_importance_ranked_and_exported(spark, scratch):
+    # Mean absolute contributions: a (1 + 3) / 2, b (4 + 0) / 2, c (0.5 + 0.5) / 2.
+    explained = spark.createDataFrame([([1.0, -4.0, 0.5],), ([-3.0, 0.0, -0.5],)], "contributions array<double>")
+    importance = trees.global_importance(explained, ["b", "a", "c"])
+    assert {tuple(r) for r in importance.collect()} == {("b", 2.0), ("a", 2.0), ("c", 0.5)}
+    assert [tuple(r) for r in trees.ranked_importance(importance, 2).orderBy("rank").collect()] == [(1, "a", 2.0), (2, "b", 2.0)]
+    path = f"{scratch}/importance"
+    jobs.export_importance(importance, path)
+    assert [r["value"] for r in spark.read.text(path).collect()] == ["feature,mean_abs_shap", "a,2.0", "b,2.0", "c,0.5"]
