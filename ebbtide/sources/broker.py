@@ -132,6 +132,11 @@ def append_batch(decoded: DataFrame, stored_ids: DataFrame | None, table_path: s
         rejects.write.mode("append").parquet(quarantine_path)
 
 
+# A JSON string, or a whole number with a needless ".0": numbers written with an
+# exponent (1e2) come out of the parser that way, all others without it.
+_WHOLE_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)\.0(?![\dE])'
+
+
 def conflicting_event_ids(raw: DataFrame, decoded: DataFrame) -> DataFrame:
     """Event ids delivered at least twice with differing content.
 
@@ -140,7 +145,8 @@ def conflicting_event_ids(raw: DataFrame, decoded: DataFrame) -> DataFrame:
     """
     # Compare a digest of the normalised text: the shuffle carries 32 bytes
     # per delivery instead of whole payloads.
-    canon = F.sha2(F.coalesce(F.to_json(F.try_parse_json(F.col("_text"))), F.col("_text")), 256)
+    plain = F.regexp_replace(F.to_json(F.try_parse_json(F.col("_text"))), _WHOLE_NUMBER, "$1$2")
+    canon = F.sha2(F.coalesce(plain, F.col("_text")), 256)
     from_raw = raw.select(F.lower(F.col("event_id")).alias("event_id"), F.col("payload").alias("_text"),
                           F.lit(True).alias("_raw"))
     from_log = decoded.filter(F.col("reject_reason").isNull()).select(

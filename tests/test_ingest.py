@@ -127,6 +127,15 @@ def test_first_delivery_wins(spark):
     assert [(r["event_id"], r["deliveries"], r["variants"]) for r in conflicts.collect()] == [(eid, 2, 2)]
 
 
+def test_numbers_are_compared_by_value(spark):
+    note = "x" * 20_000 + ' 5.0 \\" 7.0'
+    texts = {"same": ['{"n": 1e2, "t": "%s"}' % note, '{"t": "%s", "n": 100}' % note, '{"n": 100.00, "t": "%s"}' % note],
+             "other": ['{"n": 100, "t": "5.0"}', '{"n": 100, "t": "5"}']}
+    raw = spark.createDataFrame([(i, t) for i, found in texts.items() for t in found], "event_id string, payload string")
+    decoded = spark.createDataFrame([], "event_id string, payload string, reject_reason string")
+    assert [r["event_id"] for r in broker.conflicting_event_ids(raw, decoded).collect()] == ["other"]
+
+
 def test_stream_ingest_survives_restarts(spark, sf_dir, scratch):
     # Split the log into several files and stop after every micro-batch.
     src = os.path.join(scratch, "log")
