@@ -24,13 +24,13 @@ from ebbtide.functions import features as fx
 from ebbtide.operators import drift, metrics, model_store, monitor, sampling, trees
 from ebbtide.plans import features as fp
 from ebbtide.operators import smote as smote_op
-from ebbtide.plans import refresh, scoring, training
+from ebbtide.plans import refresh, scoring, served, training
 from ebbtide.sources import broker
 from ebbtide.sources.published import Workspace
 from ebbtide.streaming import ingest as stream_ingest_mod
 from ebbtide.streaming import scoring as stream_scoring
 from ebbtide.session import ensure_utc, shared_base, work_dir
-from ebbtide.sources.tables import read_if_exists, read_table, spread
+from ebbtide.sources.tables import computed_once, read_if_exists, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -243,6 +243,22 @@ def risk_tier_counts(spark, data_dir):
     return monitor.risk_tier_counts(_t(spark, data_dir, "prediction_log"))
 
 
+def served_outcomes(spark, data_dir):
+    """Served predictions against each customer's next labelled snapshot, per
+    model version and week."""
+    return served.served_outcomes(_t(spark, data_dir, "prediction_log"), flatten_payload(spark, data_dir))
+
+
+def serving_skew(spark, data_dir):
+    """Features that requests were scored on against the customer's stored ones."""
+    names = model_feature_names(_t(spark, data_dir, "model_registry"))
+    # Behind the boundary the planner does not carry the whole validation along as a constraint.
+    requests = computed_once(scoring.with_requests_checked(_t(spark, data_dir, "scoring_requests"))).filter("valid") \
+        .select("customer_id", "received_at", scoring.serving_vector(names).alias("features"))
+    stored = feature_table(spark, data_dir).select("customer_id", "event_timestamp", "event_id", sampling.feature_vector(names).alias("features"))
+    return served.serving_skew(requests, stored, names)
+
+
 # ---------------------------------------------------------------- model input and sampling
 
 def model_registry(spark, data_dir, workspace=None) -> DataFrame:
