@@ -36,6 +36,8 @@ log = logging.getLogger(__name__)
 
 # Reference time of the nightly drift check and retraining report.
 AS_OF = "2026-12-25 00:00:00"
+# First day of the stored history; its first four weeks are the weekly baseline.
+HISTORY_START = "2026-10-01 00:00:00"
 # Model version trained and gated against production by the nightly job.
 CHALLENGER_VERSION = "15"
 
@@ -158,6 +160,11 @@ def drift_alerts(spark, data_dir, threshold=preset.DRIFT_THRESHOLD):
     return drift.drift_alerts(drift_check(spark, data_dir, threshold=threshold), threshold)
 
 
+def drift_by_week(spark, data_dir, start=HISTORY_START):
+    """Weekly drift of the monitored columns against the first four weeks."""
+    return drift.drift_by_week(feature_table(spark, data_dir), start)
+
+
 # ---------------------------------------------------------------- evaluation metrics
 
 def roc_auc(spark, data_dir):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from ebbtide import jobs
+from ebbtide import jobs, preset
 from ebbtide.operators import drift
 from ebbtide.plans import oracle_sql as o
 
@@ -51,3 +54,24 @@ def test_alert_threshold_is_strict(spark):
     assert [r["feature"] for r in drift.drift_alerts(df).collect()] == ["b"]
     flags = {r["feature"]: r["drifted"] for r in drift.drift_flags(df).collect()}
     assert flags == {"a": False, "b": True, "c": False}
+
+
+def test_weekly_drift_equals_the_index_of_each_week(spark, small_dir):
+    features = jobs.feature_table(spark, small_dir).checkpoint()
+    weekly = drift.drift_by_week(features, "2026-10-01 00:00:00").collect()
+    assert {r["feature"] for r in weekly} == set(preset.DRIFT_COLUMNS)
+    day = F.datediff(F.col("event_timestamp").cast("date"), F.lit("2026-10-01").cast("date"))
+    for start in sorted({r["week_start"] for r in weekly})[::4]:
+        offset = (start - dt.date(2026, 10, 1)).days
+        both = features.withColumn("slice", F.when(day.between(0, 27), "baseline").when(day.between(offset, offset + 6), "recent")).filter("slice is not null")
+        want = {r["feature"]: r["psi"] for r in drift.psi(both, edges="baseline").collect()}
+        assert {r["feature"]: r["psi"] for r in weekly if r["week_start"] == start} == pytest.approx(want)
+        assert {r["snapshots"] for r in weekly if r["week_start"] == start} == {both.filter("slice = 'recent'").count()}
+    assert all(r["drifted"] == (r["psi"] > 0.2) for r in weekly)
+
+
+def test_weekly_drift_without_baseline_values(spark):
+    rows = [(None, dt.datetime(2026, 10, 2)), (4.0, dt.datetime(2026, 11, 1)), (5.0, None)]
+    df = spark.createDataFrame(rows, "monthly_charges double, event_timestamp timestamp")
+    found = drift.drift_by_week(df, "2026-10-01", columns=["monthly_charges"]).collect()
+    assert [tuple(r) for r in found] == [("monthly_charges", dt.date(2026, 10, 29), 1, None, False)]
