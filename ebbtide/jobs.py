@@ -459,10 +459,10 @@ def stream_ingest(spark, data_dir):
 def stream_dedup(spark, data_dir):
     """First delivery and delivery count per event id over the log as a stream."""
     schema = _t(spark, data_dir, "event_messages").schema
-    sink, checkpoint = work_dir(spark, "dedup_sink"), work_dir(spark, "dedup_checkpoint")
+    checkpoint = work_dir(spark, "dedup_checkpoint")
     stream = stream_ingest_mod.file_stream(spark, data_dir, schema, "event_messages.parquet")
-    stream_ingest_mod.start_dedup(stream, sink, checkpoint).awaitTermination()
-    return stream_ingest_mod.dedup_result(spark, sink)
+    stream_ingest_mod.start_dedup(stream, checkpoint).awaitTermination()
+    return stream_ingest_mod.dedup_result(spark, checkpoint)
 
 
 def feature_refresh_incremental(spark, data_dir, workspace=None):

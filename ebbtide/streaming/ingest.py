@@ -61,35 +61,29 @@ def stop_ingest(query: StreamingQuery, restart: Callable[[dict], StreamingQuery]
     restart({"availableNow": True}).awaitTermination()
 
 
-def start_dedup(stream: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None):
+def start_dedup(stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running first delivery and delivery count per event id.
 
     Exported copies of one log record are dropped with state keyed by
-    (partition, offset); the per-id aggregate keeps the earliest record. Each
-    micro-batch appends its updated ids with the batch number; the current
-    result is the latest row per id (see ``dedup_result``).
+    (partition, offset); the per-id aggregate keeps the earliest record. The
+    query writes no table: its state under ``checkpoint`` has one entry per id
+    whatever the number of batches, and ``dedup_result`` reads it.
     """
     spark = stream.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     decoded = broker.decode_messages(stream.dropDuplicates(["log_partition", "log_offset"]))
     ok = decoded.filter(F.col("reject_reason").isNull())
-    agg = ok.groupBy("event_id").agg(
-        F.min(F.struct(*broker.DELIVERY_ORDER)).alias("_first"),
-        F.count(F.lit(1)).alias("deliveries"),
-    ).select("event_id", "_first.log_partition", "_first.log_offset", "_first.broker_ts", "deliveries")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(sink_path)
-
-    writer = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
-
-
-def dedup_result(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Latest state per event id from the update log of ``start_dedup``; a
-    batch that was written again after a failure counts once."""
-    log = spark.read.parquet(sink_path)
-    state = ["log_partition", "log_offset", "broker_ts", "deliveries"]
-    latest = log.groupBy("event_id").agg(F.max(F.struct("_batch", "deliveries", *state[:3])).alias("_latest"))
-    return latest.select("event_id", *[F.col(f"_latest.{c}") for c in state])
+    first = ok.groupBy("event_id").agg(F.min(F.struct(*broker.DELIVERY_ORDER)).alias("first"), F.count(F.lit(1)).alias("deliveries"))
+    writer = first.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def dedup_result(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """First delivery and delivery count per event id, as of the last batch that
+    ``start_dedup`` completed; a batch cut short or repeated does not show."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    aggregate = operators.filter("operatorName = 'stateStoreSave'").select("operatorId").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", aggregate).load(checkpoint)
+    # The state holds the aggregates in the order in which the query names them.
+    first, deliveries = (F.col("value").getField(name) for name in state.schema["value"].dataType.names)
+    return state.select("key.event_id", *[first.getField(c).alias(c) for c in ("log_partition", "log_offset", "broker_ts")], deliveries.alias("deliveries"))

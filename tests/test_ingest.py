@@ -93,15 +93,18 @@ def test_earlier_delivery_in_a_later_batch_wins(spark, scratch):
     assert spark.read.parquet(quarantine).count() == 3
 
 
-def test_dedup_log_with_a_batch_written_twice(spark, scratch):
-    path = os.path.join(scratch, "log")
-    rows = spark.createDataFrame([("a", 0, 1, 1, 0), ("b", 0, 2, 1, 0), ("a", 0, 1, 2, 1)],
-                                 "event_id string, log_partition int, log_offset long, deliveries long, _batch long")
-    rows = rows.withColumn("broker_ts", F.timestamp_seconds("log_offset"))
-    for part in (rows, rows.filter("_batch = 1")):
-        part.write.mode("append").parquet(path)
-    got = sorted((r["event_id"], r["deliveries"]) for r in streaming.dedup_result(spark, path).collect())
-    assert got == [("a", 2), ("b", 1)]
+def test_dedup_state_outlives_restarts(spark, small_dir, scratch):
+    log, src, checkpoint = read_table(spark, small_dir, "event_messages"), os.path.join(scratch, "log"), os.path.join(scratch, "checkpoint")
+    # Later records come first, and the last part repeats records of the first.
+    parts = [log.filter("log_offset % 2 = 1"), log.filter("log_offset % 2 = 0"), log.filter("log_offset % 4 = 1")]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(src)
+        streaming.start_dedup(streaming.file_stream(spark, src, log.schema), checkpoint).awaitTermination()
+    decoded = broker.decode_events(log).filter("reject_reason is null")
+    want = broker.first_deliveries(decoded).join(decoded.groupBy("event_id").agg(F.count("*").alias("deliveries")), "event_id")
+    cols = ["event_id", "log_partition", "log_offset", "broker_ts", "deliveries"]
+    got = streaming.dedup_result(spark, checkpoint).select(*cols)
+    assert sorted(got.collect()) == sorted(want.select(*cols).collect())
 
 
 def test_first_delivery_wins(spark):
