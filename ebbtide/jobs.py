@@ -59,6 +59,11 @@ def flatten_payload(spark, data_dir):
     return fp.flatten_payload(_t(spark, data_dir, "raw_events"))
 
 
+def payload_quality(spark, data_dir):
+    """Missing, unreadable and unaccepted values per payload attribute and day."""
+    return fp.payload_quality(_t(spark, data_dir, "raw_events"))
+
+
 def _derived(spark, data_dir):
     return fp.add_snapshot_features(fp.flatten_payload(_t(spark, data_dir, "raw_events")))
 
@@ -256,6 +261,12 @@ def served_outcomes(spark, data_dir):
     return served.served_outcomes(_t(spark, data_dir, "prediction_log"), flatten_payload(spark, data_dir))
 
 
+def weak_segments(spark, data_dir):
+    """Ranking quality and missed churners for every customer group."""
+    holdout = _t(spark, data_dir, "eval_scores").filter("eval_set = 'holdout'")
+    return served.weak_segments(holdout, flatten_payload(spark, data_dir))
+
+
 def serving_skew(spark, data_dir):
     """Features that requests were scored on against the customer's stored ones."""
     names = model_feature_names(_t(spark, data_dir, "model_registry"))

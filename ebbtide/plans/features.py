@@ -25,6 +25,18 @@ ENVELOPE = ["event_id", "customer_id", "event_timestamp", "ingested_at"]
 FEATURE_TABLE_COLUMNS = ["event_id", "customer_id", "event_timestamp", *preset.FEATURES, preset.LABEL]
 
 
+def payload_texts(raw: DataFrame, payload: str = "payload") -> DataFrame:
+    """Envelope columns and the payload's 21 attributes as text, NULL where the
+    payload lacks the key or holds null there."""
+    # json_tuple parses each payload once into text fields. As a generator it
+    # also keeps row filters on the attributes (cleaning) from being pushed
+    # below the parse and re-parsing the payload once per filtered field.
+    names = preset.FLAT_ATTRIBUTE_ORDER
+    parsed = raw.select(*ENVELOPE, F.col(payload).alias("_payload"), F.json_tuple(F.col(payload), *names).alias(*names))
+    return computed_once(parsed.select(*ENVELOPE, *[
+        F.col(n) if n in preset.TEXT_ATTRIBUTES else number_text(F.col(n), F.col("_payload")).alias(n) for n in names]))
+
+
 def flatten_payload(raw: DataFrame, payload: str = "payload") -> DataFrame:
     """Envelope columns as stored plus the 21 typed attributes of the payload.
 
@@ -32,14 +44,35 @@ def flatten_payload(raw: DataFrame, payload: str = "payload") -> DataFrame:
     number or decimal text truncated toward zero, decimals the same without
     truncation; junk, booleans and out-of-int-range values give NULL.
     """
-    # json_tuple parses each payload once into text fields. As a generator it
-    # also keeps row filters on the attributes (cleaning) from being pushed
-    # below the parse and re-parsing the payload once per filtered field.
+    plain = payload_texts(raw, payload)
+    return plain.select(*ENVELOPE, F.struct(*preset.FLAT_ATTRIBUTE_ORDER).alias("_s")).select(*ENVELOPE, *typed_attributes(F.col("_s")))
+
+
+def payload_quality(raw: DataFrame) -> DataFrame:
+    """Per payload attribute and day of ingestion: events, and how many of them
+    lack the value, hold one that cannot be read, or one that later jobs refuse
+    (outside the cleaning ranges) or recode (a category without its own code).
+
+    Each event counts in at most one of the three. One aggregate over the days
+    counts all attributes.
+    """
     names = preset.FLAT_ATTRIBUTE_ORDER
-    parsed = raw.select(*ENVELOPE, F.col(payload).alias("_payload"), F.json_tuple(F.col(payload), *names).alias(*names))
-    plain = computed_once(parsed.select(*ENVELOPE, *[
-        F.col(n) if n in preset.TEXT_ATTRIBUTES else number_text(F.col(n), F.col("_payload")).alias(n) for n in names]))
-    return plain.select(*ENVELOPE, F.struct(*names).alias("_s")).select(*ENVELOPE, *typed_attributes(F.col("_s")))
+    rows = payload_texts(raw).select(F.to_date("ingested_at").alias("day"), F.struct(*names).alias("_text")).select(
+        "day", "_text", *typed_attributes(F.col("_text")))
+    codes = {"plan": preset.PLAN_CODES, "contract_type": preset.CONTRACT_CODES, "payment_method": preset.PAYMENT_CODES}
+
+    def unaccepted(name):
+        if name in codes:
+            return ~F.col(name).isin(*codes[name])
+        if name in preset.RANGE_BOUNDS:
+            return ~F.col(name).between(*preset.RANGE_BOUNDS[name])
+        return F.lit(False)
+
+    counts = rows.groupBy("day").agg(F.count(F.lit(1)).alias("events"), *[
+        F.struct(F.lit(n).alias("attribute"), F.count_if(F.col("_text")[n].isNull()).alias("missing"),
+                 F.count_if(F.col("_text")[n].isNotNull() & F.col(n).isNull()).alias("unreadable"),
+                 F.count_if(unaccepted(n)).alias("unaccepted")).alias(n) for n in names])
+    return counts.select("day", "events", F.inline(F.array(*names))).select("attribute", "day", "events", "missing", "unreadable", "unaccepted")
 
 
 def add_snapshot_features(flat: DataFrame) -> DataFrame:

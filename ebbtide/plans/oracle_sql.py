@@ -93,6 +93,8 @@ PSI_OWN_EDGES_SQL = (f"{_FEATURES}, {_SLICED}, {_OWN_EDGES}, {_SHARES}"
                      + _PSI.format(sum_expr=_PSI_SUM.format(empty="0.0")))
 PSI_BASELINE_EDGES_SQL = (f"{_FEATURES}, {_SLICED}, {_BASE_EDGES}, {_SHARES}"
                           + _PSI.format(sum_expr=_PSI_SUM.format(empty="NULL")))
+WEAK_SEGMENTS_SQL = f"WITH flat AS ({FLAT_SNAPSHOTS_SQL}), {_read('weak_segments')}"
+PAYLOAD_QUALITY_SQL = _read("payload_quality")
 SERVED_OUTCOMES_SQL = f"WITH flat AS ({FLAT_SNAPSHOTS_SQL}), {_read('served_outcomes')}"
 
 # h(event_id): the first 8 hex digits of md5('42:' || event_id) as an integer.

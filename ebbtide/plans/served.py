@@ -1,7 +1,7 @@
-"""Checks of the served model against the customers' stored snapshots.
+"""Checks of a model against the customers' stored snapshots.
 
-Both checks pair rows by customer and time; a customer with very many rows is
-spread over many tasks (see ``operators.nearest``).
+Where rows pair by customer and time, a customer with very many rows is spread
+over many tasks (see ``operators.nearest``).
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide import preset
+from ebbtide.operators.metrics import roc_auc, score_counts
 from ebbtide.operators.nearest import nearest_in_time
 from ebbtide.operators.ranking import exclusive_prefix
 
@@ -60,3 +61,34 @@ def serving_skew(requests: DataFrame, stored: DataFrame, names: list[str] = pres
     return pairs.agg(*means).select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("feature"), F.col("pairs"), F.col(f"s{i}").alias("mean_serving"), F.col(f"k{i}").alias("mean_stored"),
                  F.col(f"d{i}").alias("mean_abs_difference")) for i, name in enumerate(names)])))
+
+
+def weak_segments(scores: DataFrame, snapshots: DataFrame, attributes: list[str] = preset.TEXT_ATTRIBUTES,
+                  threshold: float = preset.DECISION_THRESHOLD) -> DataFrame:
+    """How well each model version serves every customer group.
+
+    A group is one attribute with a value, or two attributes with a value each
+    (``attribute_2`` and ``value_2`` are NULL for the former); rows without the
+    value are in none. ``auc_gap`` compares with all rows of the version, and
+    ``missed_share`` is the part of the churners that score below ``threshold``.
+    """
+    def group(first, second=None):
+        value = F.col(first) if second is None else F.when(F.col(second).isNotNull(), F.col(first))
+        none = F.lit(None).cast("string")
+        return F.when(value.isNotNull(), F.struct(
+            F.lit(first).alias("attribute_1"), F.col(first).alias("value_1"),
+            (none if second is None else F.lit(second)).alias("attribute_2"), (none if second is None else F.col(second)).alias("value_2")))
+
+    groups = [group(a) for a in attributes] + [group(a, b) for i, a in enumerate(attributes) for b in attributes[i + 1:]]
+    rows = scores.select("event_id", "model_version", "score", preset.LABEL).join(snapshots.select("event_id", *attributes), "event_id") \
+        .select("model_version", "score", preset.LABEL, F.inline(F.array_compact(F.array(*groups))))
+    keys = ["model_version", "attribute_1", "value_1", "attribute_2", "value_2"]
+    pos, neg = F.col("pos"), F.col("neg")
+    figures = exclusive_prefix(score_counts(rows, keys), keys, "_score", ["neg"]).groupBy(*keys).agg(
+        F.sum(pos + neg).alias("snapshots"), F.sum(pos).cast("double").alias("_pos"), F.sum(neg).alias("_neg"),
+        F.sum(pos * (F.col("neg_below").cast("double") + neg * 0.5)).alias("_ranked"),
+        F.sum(F.when(F.col("_score") < threshold, pos).otherwise(0)).alias("_missed"))
+    overall = roc_auc(scores, ["model_version"]).select("model_version", F.col("auc").alias("_overall"))
+    auc = F.try_divide("_ranked", F.col("_pos") * F.col("_neg"))
+    return figures.join(overall, "model_version").select(
+        *keys, "snapshots", auc.alias("auc"), (auc - F.col("_overall")).alias("auc_gap"), F.try_divide("_missed", "_pos").alias("missed_share"))

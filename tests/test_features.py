@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from ebbtide.plans.features import build_features, flatten_payload
-from ebbtide.plans.oracle_sql import FEATURE_TABLE_SQL, FLAT_SNAPSHOTS_SQL
+import os
+
+import pytest
+
+from ebbtide.plans.features import build_features, flatten_payload, payload_quality
+from ebbtide.plans.oracle_sql import FEATURE_TABLE_SQL, FLAT_SNAPSHOTS_SQL, PAYLOAD_QUALITY_SQL
 from ebbtide.sources.tables import read_table
 
-from compare import assert_same_rows
+from compare import assert_same_rows, duck_views
 
 
 def test_flatten_matches_sql(spark, sf_dir, duck):
@@ -14,14 +18,19 @@ def test_flatten_matches_sql(spark, sf_dir, duck):
     assert_same_rows(got, duck.execute(FLAT_SNAPSHOTS_SQL).df(), key=["event_id"])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payload_quality_matches_sql(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = payload_quality(read_table(spark, data, "raw_events"))
+    assert_same_rows(got, duck_views(data).execute(PAYLOAD_QUALITY_SQL).df(), key=["attribute", "day"])
+
+
 def test_feature_table_matches_sql(spark, sf_dir, duck):
     got = build_features(read_table(spark, sf_dir, "raw_events"))
     assert_same_rows(got, duck.execute(FEATURE_TABLE_SQL).df(), key=["event_id"])
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, sf_dir, scratch):
-    import os
-
     from ebbtide import jobs
     from ebbtide.plans import features as fp
 

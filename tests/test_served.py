@@ -56,6 +56,11 @@ def test_served_outcomes_match_sql(spark, sf_dir, duck):
     assert_same_rows(jobs.served_outcomes(spark, sf_dir), duck.execute(o.SERVED_OUTCOMES_SQL).df(), key=["model_version", "week_start"])
 
 
+def test_weak_segments_match_sql(spark, sf_dir, duck):
+    key = ["model_version", "attribute_1", "value_1", "attribute_2", "value_2"]
+    assert_same_rows(jobs.weak_segments(spark, sf_dir), duck.execute(o.WEAK_SEGMENTS_SQL).df(), key=key)
+
+
 def test_serving_skew_equals_a_search_through_all_rows(spark, small_dir):
     customers = {(r["request_id"], r["received_at"]): r["customer_id"] for r in jobs.request_defaults(spark, small_dir).collect()}
     vectors = {r["event_id"]: r["features"] for r in jobs.feature_matrix(spark, small_dir).collect()}
