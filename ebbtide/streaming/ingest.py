@@ -7,6 +7,7 @@ write) adds nothing: exactly-once results over an at-least-once log.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.sources import broker
+from ebbtide.sources.tables import read_table, table_path
 
 # Deduplication state of unbounded key sets lives in RocksDB on executor disk,
 # not on the JVM heap.
@@ -33,6 +35,14 @@ def file_stream(spark: SparkSession, folder: str, schema, pattern: str | None =
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of a data folder as a stream, whether it is stored as
+    one file or as a folder of part files."""
+    folder, file = os.path.split(table_path(base_dir, name))
+    # A plain path must be a folder; a path pattern may match either.
+    return file_stream(spark, os.path.join(folder, f"{{{file}}}"), read_table(spark, base_dir, name).schema)
+
+
 def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, quarantine_path: str,
                  stored_ids: DataFrame | None = None, trigger: dict | None = None):
     """Append every new valid event to the raw table, once.

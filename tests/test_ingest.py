@@ -191,3 +191,13 @@ def test_shutdown_appends_what_has_arrived(spark, small_dir, scratch):
     want = broker.decode_events(log).filter("reject_reason is null").select("event_id").distinct()
     got = broker.appended_events(spark.read.parquet(table)).select("event_id")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
+    for name in ("event_messages", "raw_events", "scoring_requests", "prediction_log", "model_trees", "model_registry"):
+        table = read_table(spark, small_dir, name)
+        (table if name.startswith("model") else table.repartition(3)).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for job in (jobs.stream_ingest, jobs.stream_dedup):
+        got, want = job(spark, scratch), job(spark, small_dir)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0, job.__name__
