@@ -22,14 +22,10 @@ from ebbtide.sources.tables import read_table, table_path
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def file_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet exports as a stream (a Kafka source has the
-    same shape once its key and value are selected); ``pattern`` filters
-    file names."""
+    same shape once its key and value are selected)."""
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -197,7 +197,7 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
     for name in ("event_messages", "raw_events", "scoring_requests", "prediction_log", "model_trees", "model_registry"):
         table = read_table(spark, small_dir, name)
         (table if name.startswith("model") else table.repartition(3)).write.parquet(os.path.join(scratch, f"{name}.parquet"))
-    for job in (jobs.stream_ingest, jobs.stream_dedup, jobs.stream_monitor):
+    for job in (jobs.stream_ingest, jobs.stream_dedup, jobs.stream_score, jobs.stream_monitor):
         got, want = job(spark, scratch), job(spark, small_dir)
         assert got.count() == want.count() > 0
         assert got.exceptAll(want).count() == 0, job.__name__
