@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import tiktoken
@@ -104,3 +105,15 @@ def test_pipeline_keeps_the_columns_and_ends_in_tokens(spark, sf_dir):
     result = corpus_pipeline.run(spark, sf_dir)
     assert 0 < result.count() < docs.count()
     assert result.filter(~F.col("round_trip")).count() == 0
+
+
+def test_fitting_holds_the_described_texts_twice_at_most():
+    described = np.random.default_rng(4).random((1500, quality.FIGURES + quality.WORDS), np.float32)
+    tracemalloc.start()
+    try:
+        voters = quality.Voters(described, np.arange(1500) % 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * described.nbytes
+    assert np.allclose(voters.vectors, voters.place(described), atol=1e-6)
