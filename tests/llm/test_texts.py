@@ -7,6 +7,8 @@ import random
 import tracemalloc
 
 import numpy as np
+import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -117,3 +119,17 @@ def test_fitting_holds_the_described_texts_twice_at_most():
         tracemalloc.stop()
     assert peak < 1.5 * described.nbytes
     assert np.allclose(voters.vectors, voters.place(described), atol=1e-6)
+
+
+def test_both_matchers_cut_the_same_pieces():
+    characters = [*map(chr, range(256)), *" 'stre\n\t19é" * 12]
+    pick = random.Random(2)
+    for extra in ("", "漢"):
+        for _ in range(2000):
+            text = "".join(pick.choices(characters, k=30)) + extra
+            assert bytepair.pieces(text) == regex.findall(bytepair.SPLIT_PATTERN, text)
+
+
+def test_ids_outside_the_vocabulary_are_an_error():
+    with pytest.raises(KeyError):
+        list(bytepair.decoded([0, 1], {0: b"a", 2: b"b"}))
