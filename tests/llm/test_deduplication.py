@@ -75,6 +75,29 @@ def test_near_duplicates_match_all_pairs(documents):
     assert near.near_duplicates(documents()).count() == 0
 
 
+def test_members_of_a_large_group_are_not_all_compared(documents, monkeypatch):
+    def edited(text, places, mark):
+        text = text.split()
+        for at in places:
+            text[at] = f"{mark}x{at}"
+        return " ".join(text)
+
+    # Every variant is just too far from the centre, and has one close copy.
+    centre, rows, compared, agreeing = words(1, 200), [], [], near._agreeing
+    for n in range(60):
+        variant = edited(centre, range(5 + n % 25, 200, 33), f"v{n}")
+        rows += [variant, edited(variant, [3], f"c{n}")]
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return agreeing(pairs, *others)
+
+    monkeypatch.setattr(near, "_agreeing", counted)
+    got = {r.doc_id: r.component_id for r in near.near_duplicates(documents(*rows, centre), 3, 85).collect()}
+    assert got == {i: i - i % 2 for i in range(121)}
+    assert sum(compared) < 15 * len(rows)  # all pairs: 60 times
+
+
 def test_repeated_passages_match_all_windows(documents):
     length = 40
     shared, more = words(1, 30), words(2, 12)
