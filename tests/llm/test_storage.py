@@ -21,3 +21,8 @@ def test_shuffled_rows_are_dropped_once_a_table_is_stored(spark):
     assert not files() - before
     assert table.count() == 1000 and table.filter("count = 5").count() == 1000
     assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+
+
+def test_a_table_can_be_packed_more_tightly_than_the_session_does(spark):
+    table = stored(spark.range(10), "numbers", codec="zstd")
+    assert table.count() == 10 and all(name.endswith(".zstd.parquet") for name in table.inputFiles())
