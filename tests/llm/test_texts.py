@@ -29,6 +29,22 @@ def test_tokens_equal_a_reference_encoder(documents, ranks):
         assert row.decoded == (row.text or "")
 
 
+def test_new_words_are_encoded_side_by_side(ranks):
+    # Invented words: most need a token taken back, and the memory for pieces fills up many times.
+    pick = random.Random(5)
+    syllables = ["on", "the", "ha", "en", "eaux", "ß", "é", "漢", "qu", "zz", "ing", "x", "🎉"]
+    texts = [" ".join("".join(pick.choices(syllables, k=pick.randint(1, 12))) for _ in range(50)) for _ in range(400)]
+    with open(ranks, "rb") as file:
+        lines = file.read()
+    encoder, alone = bytepair.Encoder(lines), bytepair.Transducer(bytepair.read_ranks(lines))
+    encoder.MAX_PIECES, encoder.GROUP, walked = 500, 3000, []
+    encoder.transducer.encode = lambda data: walked.append(data) or alone.encode(data)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [i for piece in bytepair.pieces(text) for i in alone.encode(piece.encode())]
+    assert all(len(data) > 63 for data in walked)
+    assert len(encoder.known) < 2000
+
+
 def test_decoding_holds_back_split_characters():
     tokens = {0: b"\xe6\xbc", 1: b"\xa2", 2: b"a"}
     assert list(bytepair.decoded([0, 1, 2], tokens, step=1)) == ["", "漢", "a", ""]
